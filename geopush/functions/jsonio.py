@@ -22,6 +22,30 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_FAST_PING_VALUE_SCHEMA = ", ".join(f"{f} double" for f in PING_VALUE_FIELDS) + f", {_CORRUPT} string"
+# Quoted special numbers, which a typed parse would read as numbers.
+_QUOTED_SPECIALS = ('"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"', '"+INF"', '"-INF"', '"INF"')
+
+
+def parse_ping_value_fast(value_text) -> Column:
+    """Typed parse of ``timestamp``, ``lat``, ``lon`` as doubles plus ``_corrupt_record``.
+
+    Exact for objects whose three fields are numbers, JSON null or absent. A
+    field of any other type marks the record corrupt; such rows, and values
+    holding quoted special numbers, need :func:`parse_ping_value`.
+    """
+    return F.from_json(_col(value_text), _FAST_PING_VALUE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def needs_typed_parse(value_text, fast) -> Column:
+    """True where the fast parse cannot tell the JSON types apart."""
+    v, fast = _col(value_text), _col(fast)
+    quoted_special = F.lit(False)
+    for q in _QUOTED_SPECIALS:
+        quoted_special = quoted_special | v.contains(q)
+    return fast.isNull() | fast[_CORRUPT].isNotNull() | quoted_special
+
+
 def parse_ping_value(value_text) -> Column:
     """Struct of variant ``timestamp``, ``lat``, ``lon`` plus ``_corrupt_record``.
 
@@ -47,20 +71,24 @@ def is_number(field) -> Column:
 
 
 def number_value(field) -> Column:
-    """Double of a JSON number, parsed from its exact decimal text."""
-    return _col(field).cast("string").cast("double")
+    """Double of a JSON number, parsed from its exact decimal text; null for anything else."""
+    return _col(field).cast("string").try_cast("double")
 
 
 def decode_key(key_text) -> Column:
     """Client id of a topic key.
 
     A key starting with a double quote must be a JSON string and its content is
-    used; any other text is used unchanged. Null means an unusable key.
+    used; any other text is used unchanged. Null means an unusable key. Plain
+    quoted keys (no escapes, no inner quotes) are unwrapped with string
+    functions; only the rest go through the JSON parser.
     """
     k = _col(key_text)
+    inner = F.substring(k, F.lit(2), F.length(k) - 2)
+    plain = k.endswith('"') & (F.length(k) >= 2) & ~k.contains("\\") & (F.locate('"', inner) == 0)
     parsed = F.try_parse_json(k)
     unquoted = F.when(F.schema_of_variant(parsed) == "STRING", F.try_variant_get(parsed, "$", "string"))
-    return F.when(k.startswith('"'), unquoted).otherwise(k)
+    return F.when(~k.startswith('"'), k).when(plain, inner).otherwise(unquoted)
 
 
 def unquote_if_json_string(text) -> Column:

@@ -24,27 +24,41 @@ def classify_envelopes(envelopes: DataFrame) -> DataFrame:
     Adds ``client_id``, ``client_device_epoch``, ``client_device_timestamp``
     (whole second, UTC), ``client_point_lat``, ``client_point_lon``,
     ``broker_timestamp`` and ``reason`` (``'valid'`` or the first failing
-    check). The value text is parsed exactly once.
+    check). Values are parsed once with a typed parse into doubles; only the
+    few rows it cannot classify (malformed text, fields of other JSON types,
+    quoted special numbers) are parsed again into variants to learn each
+    field's JSON type.
     """
-    key_text = F.col("key").cast("string")
+    value_text = F.col("value").cast("string")
     staged = envelopes.withColumns(
-        {
-            "_client_id": jsonio.decode_key(key_text),
-            "_parsed": jsonio.parse_ping_value(F.col("value").cast("string")),
-        }
+        {"_client_id": jsonio.decode_key(F.col("key").cast("string")), "_fast": jsonio.parse_ping_value_fast(value_text)}
     )
-    ts, lat, lon = (jsonio.number_value(F.col("_parsed")[f]) for f in jsonio.PING_VALUE_FIELDS)
+    staged = staged.withColumn("_slow_path", jsonio.needs_typed_parse(value_text, F.col("_fast")))
+    typed = F.when(F.col("_slow_path"), jsonio.parse_ping_value(value_text))
+    staged = staged.withColumn("_typed", typed)
+    fields = jsonio.PING_VALUE_FIELDS
+
+    def value(f):
+        return F.when(F.col("_slow_path"), jsonio.number_value(F.col("_typed")[f])).otherwise(F.col("_fast")[f])
+
+    staged = staged.withColumns({"_ts": value("timestamp"), "_lat": value("lat"), "_lon": value("lon")})
+    ts, lat, lon = F.col("_ts"), F.col("_lat"), F.col("_lon")
     in_range = valid_position(lat, lon) & ~F.isnan(ts) & (ts >= 0) & (ts < F.lit(float(MAX_EPOCH_S)))
-    staged = staged.withColumns({"_ts": ts, "_lat": lat, "_lon": lon, "_in_range": in_range})
-    field_missing = [jsonio.is_missing(F.col("_parsed")[f]) for f in jsonio.PING_VALUE_FIELDS]
-    field_number = [jsonio.is_number(F.col("_parsed")[f]) for f in jsonio.PING_VALUE_FIELDS]
+
+    fast_missing = F.col("_fast.timestamp").isNull() | F.col("_fast.lat").isNull() | F.col("_fast.lon").isNull()
+    slow_missing = [jsonio.is_missing(F.col("_typed")[f]) for f in fields]
+    slow_number = [jsonio.is_number(F.col("_typed")[f]) for f in fields]
+    value_reason = (
+        F.when(~F.col("_slow_path"), F.when(fast_missing, "missing_field"))
+        .when(~jsonio.is_json_object("_typed"), "bad_json")
+        .when(slow_missing[0] | slow_missing[1] | slow_missing[2], "missing_field")
+        .when(~(slow_number[0] & slow_number[1] & slow_number[2]), "bad_type")
+    )
     reason = (
         F.when(F.col("key").isNull(), "null_key")
         .when(F.coalesce(F.col("_client_id") == "", F.lit(True)), "bad_key")
-        .when(~jsonio.is_json_object("_parsed"), "bad_json")
-        .when(field_missing[0] | field_missing[1] | field_missing[2], "missing_field")
-        .when(~(field_number[0] & field_number[1] & field_number[2]), "bad_type")
-        .when(~F.coalesce(F.col("_in_range"), F.lit(False)), "out_of_range")
+        .when(value_reason.isNotNull(), value_reason)
+        .when(~F.coalesce(in_range, F.lit(False)), "out_of_range")
         .otherwise(VALID)
     )
     staged = staged.withColumn("reason", reason)

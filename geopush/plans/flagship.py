@@ -224,3 +224,55 @@ def ping_campaign_distance(spark: SparkSession, root: str) -> DataFrame:
             F.col("client_point_lat"), F.col("client_point_lon"), F.lit(lat).cast("double"), F.lit(lon).cast("double")
         ).alias("distance_m"),
     )
+
+
+# DuckDB statement of the flagship backfill: deduplicated pings, day D's current
+# write active at as_of with usable locations, whole-metre haversine within
+# 2000 m, first match per (client, campaign).
+GEO_PUSHES_BATCH_SQL = """
+WITH decoded AS ({decode}),
+unique_pings AS (
+  SELECT * FROM decoded
+  QUALIFY row_number() OVER (PARTITION BY client_id, client_device_timestamp
+                             ORDER BY client_device_epoch, client_point_lat, client_point_lon) = 1
+),
+day_rows AS (
+  SELECT * FROM campaign_snapshots WHERE snapshot_date = '{day}'
+),
+campaigns AS (
+  SELECT * FROM day_rows
+  WHERE written_at = (SELECT max(written_at) FROM day_rows)
+    AND start_time IS NOT NULL AND end_time IS NOT NULL
+    AND start_time <= {as_of} AND {as_of} <= end_time
+    AND isfinite(point_lat) AND isfinite(point_lon)
+    AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
+),
+pairs AS (
+  SELECT p.*, c.*,
+         pow(sin(radians(c.point_lat - p.client_point_lat) / 2), 2)
+         + cos(radians(p.client_point_lat)) * cos(radians(c.point_lat))
+           * pow(sin(radians(c.point_lon - p.client_point_lon) / 2), 2) AS a
+  FROM unique_pings p CROSS JOIN campaigns c
+),
+matches AS (
+  SELECT *, CAST(trunc(atan2(sqrt(least(a, 1.0)), sqrt(1 - least(a, 1.0))) * 12742000) AS INTEGER) AS client_distance
+  FROM pairs
+)
+SELECT client_id, client_distance, id AS adv_campaign_id, name AS adv_campaign_name,
+       provider_id AS adv_campaign_provider_id, provider_name AS adv_campaign_provider_name,
+       description AS adv_campaign_description, start_time AS adv_campaign_start_time,
+       end_time AS adv_campaign_end_time, CAST({as_of} AS DOUBLE) AS trigger_timestamp
+FROM matches
+WHERE client_distance <= {radius}
+QUALIFY row_number() OVER (
+  PARTITION BY client_id, id
+  ORDER BY client_device_timestamp, client_distance, client_device_epoch, client_point_lat, client_point_lon,
+           name NULLS FIRST, description NULLS FIRST, provider_id NULLS FIRST, provider_name NULLS FIRST,
+           start_time NULLS FIRST, end_time NULLS FIRST) = 1
+"""
+
+
+def geo_pushes_batch_sql(day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M) -> str:
+    from geopush.plans.pings import DECODE_PINGS_SQL
+
+    return GEO_PUSHES_BATCH_SQL.format(decode=DECODE_PINGS_SQL, day=day, as_of=repr(float(as_of)), radius=int(radius_m))

@@ -300,3 +300,50 @@ def ping_hotspots(
     return spots.join(reach, "component").select(
         F.col("component").alias("hotspot_id"), "n_cells", "pings", "clients", "center_lat", "center_lon"
     )
+
+
+# DuckDB statement of the valid pings: quoted keys unwrapped, values that are
+# JSON objects with numeric, finite, in-range timestamp, lat and lon.
+DECODE_PINGS_SQL = """
+WITH raw AS (
+  SELECT "partition", "offset", decode(key) AS k, decode(value) AS v, "timestamp" AS broker_timestamp
+  FROM ping_envelopes
+), keyed AS (
+  SELECT *,
+    CASE WHEN k IS NULL THEN NULL
+         WHEN starts_with(k, '"') THEN
+           CASE WHEN json_type(TRY_CAST(k AS JSON)) = 'VARCHAR' THEN TRY_CAST(k AS JSON) ->> '$' END
+         ELSE k END AS client_id
+  FROM raw
+), typed AS (
+  SELECT *, TRY_CAST(v AS JSON) AS j, coalesce(json_type(TRY_CAST(v AS JSON)) = 'OBJECT', false) AS is_obj
+  FROM keyed
+), nums AS (
+  SELECT *,
+    CASE WHEN is_obj AND json_type(j, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN (j ->> '$.timestamp')::DOUBLE END AS ts,
+    CASE WHEN is_obj AND json_type(j, '$.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN (j ->> '$.lat')::DOUBLE END AS lat,
+    CASE WHEN is_obj AND json_type(j, '$.lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN (j ->> '$.lon')::DOUBLE END AS lon
+  FROM typed
+)
+SELECT "partition", "offset", client_id, ts AS client_device_epoch,
+       to_timestamp(floor(ts)) AS client_device_timestamp,
+       lat AS client_point_lat, lon AS client_point_lon, broker_timestamp
+FROM nums
+WHERE client_id IS NOT NULL AND client_id <> ''
+  AND ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+  AND isfinite(ts) AND isfinite(lat) AND isfinite(lon)
+  AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+  AND ts >= 0 AND ts < 253402300800
+"""
+
+# DuckDB statement of one ping per client and device second.
+DEDUP_PINGS_SQL = f"""
+WITH decoded AS ({DECODE_PINGS_SQL})
+SELECT client_id, client_device_timestamp, client_device_epoch, client_point_lat, client_point_lon
+FROM decoded
+QUALIFY row_number() OVER (PARTITION BY client_id, client_device_timestamp
+                           ORDER BY client_device_epoch, client_point_lat, client_point_lon) = 1
+"""
