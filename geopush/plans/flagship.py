@@ -276,3 +276,44 @@ def geo_pushes_batch_sql(day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF,
     from geopush.plans.pings import DECODE_PINGS_SQL
 
     return GEO_PUSHES_BATCH_SQL.format(decode=DECODE_PINGS_SQL, day=day, as_of=repr(float(as_of)), radius=int(radius_m))
+
+
+# DuckDB statement of the event-time flagship: each deduplicated ping against the
+# valid current-write rows of its own UTC day that are active at its second.
+GEO_PUSHES_EVENT_TIME_SQL = """
+WITH d AS ({dedup}),
+cur AS ({current}),
+c AS (
+  SELECT * FROM cur
+  WHERE start_time IS NOT NULL AND end_time IS NOT NULL AND start_time <= end_time
+    AND isfinite(point_lat) AND isfinite(point_lon)
+    AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
+),
+p AS (SELECT *, epoch(client_device_timestamp) AS sec, strftime(client_device_timestamp, '%Y%m%d') AS pday FROM d),
+m AS (
+  SELECT *, CAST(trunc({dist}) AS INTEGER) AS client_distance
+  FROM p JOIN c ON c.snapshot_date = p.pday AND c.start_time <= p.sec AND p.sec <= c.end_time
+)
+SELECT client_id, client_distance, id AS adv_campaign_id, name AS adv_campaign_name,
+       provider_id AS adv_campaign_provider_id, provider_name AS adv_campaign_provider_name,
+       description AS adv_campaign_description, start_time AS adv_campaign_start_time,
+       end_time AS adv_campaign_end_time, CAST(sec AS DOUBLE) AS trigger_timestamp
+FROM m WHERE client_distance <= {radius}
+QUALIFY row_number() OVER (
+  PARTITION BY client_id, id
+  ORDER BY client_device_timestamp, client_distance, client_device_epoch, client_point_lat, client_point_lon,
+           name NULLS FIRST, description NULLS FIRST, provider_id NULLS FIRST, provider_name NULLS FIRST,
+           start_time NULLS FIRST, end_time NULLS FIRST) = 1
+"""
+
+
+def geo_pushes_event_time_sql(radius_m: float = RADIUS_M) -> str:
+    from geopush.plans.campaigns import CURRENT_WRITES_SQL
+    from geopush.plans.pings import DEDUP_PINGS_SQL, haversine_sql
+
+    return GEO_PUSHES_EVENT_TIME_SQL.format(
+        dedup=DEDUP_PINGS_SQL,
+        current=CURRENT_WRITES_SQL,
+        dist=haversine_sql("client_point_lat", "client_point_lon", "point_lat", "point_lon"),
+        radius=int(radius_m),
+    )

@@ -4,4 +4,17 @@ Each statement is defined beside its query's code; this module only collects
 them. Tables are referenced by their names, as views.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from geopush.plans import campaigns, flagship, pings, pushlog
+
+ORACLE_SQL: dict[str, str] = {
+    "decode_pings": pings.DECODE_PINGS_SQL,
+    "dedup_pings": pings.DEDUP_PINGS_SQL,
+    "late_ping_report": pings.LATE_PING_REPORT_SQL,
+    "client_sessions": pings.CLIENT_SESSIONS_SQL,
+    "client_daily_travel": pings.CLIENT_DAILY_TRAVEL_SQL,
+    "campaign_latest": campaigns.CAMPAIGN_LATEST_SQL,
+    "campaign_versions": campaigns.CAMPAIGN_VERSIONS_SQL,
+    "decode_push_log": pushlog.DECODE_PUSH_LOG_SQL,
+    "geo_pushes_batch": flagship.geo_pushes_batch_sql(),
+    "geo_pushes_event_time": flagship.geo_pushes_event_time_sql(),
+}

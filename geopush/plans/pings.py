@@ -347,3 +347,59 @@ FROM decoded
 QUALIFY row_number() OVER (PARTITION BY client_id, client_device_timestamp
                            ORDER BY client_device_epoch, client_point_lat, client_point_lon) = 1
 """
+
+_HAVERSINE_SQL = """(atan2(sqrt(CASE WHEN {a} > 1 THEN 1.0 ELSE {a} END),
+  sqrt(1 - CASE WHEN {a} > 1 THEN 1.0 ELSE {a} END)) * 12742000)"""
+_A_SQL = """(pow(sin(radians({lat2} - {lat1}) / 2), 2)
+  + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))"""
+
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """DuckDB text of the unrounded haversine distance in metres."""
+    return _HAVERSINE_SQL.format(a=_A_SQL.format(lat1=lat1, lon1=lon1, lat2=lat2, lon2=lon2))
+
+
+# DuckDB statement of the pings a one-minute watermark replayed in broker order would refuse.
+LATE_PING_REPORT_SQL = f"""
+WITH decoded AS ({DECODE_PINGS_SQL}),
+s AS (
+  SELECT *, epoch(client_device_timestamp)::BIGINT AS sec,
+         max(epoch(client_device_timestamp)::BIGINT) OVER (
+           ORDER BY broker_timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prior_max
+  FROM decoded
+)
+SELECT "partition", "offset", client_id, client_device_timestamp, broker_timestamp, prior_max - sec AS lag_seconds
+FROM s WHERE prior_max - sec > 60
+"""
+
+# DuckDB statement of client sessions split by silences longer than 600 s.
+CLIENT_SESSIONS_SQL = f"""
+WITH d AS ({DEDUP_PINGS_SQL}),
+o AS (
+  SELECT *, lag(client_device_timestamp) OVER w AS pt, lag(client_point_lat) OVER w AS plat,
+         lag(client_point_lon) OVER w AS plon
+  FROM d WINDOW w AS (PARTITION BY client_id ORDER BY client_device_timestamp)
+),
+f AS (
+  SELECT *, CASE WHEN pt IS NULL OR epoch(client_device_timestamp) - epoch(pt) > 600 THEN 1 ELSE 0 END AS brk FROM o
+),
+s AS (
+  SELECT *, sum(brk) OVER (PARTITION BY client_id ORDER BY client_device_timestamp ROWS UNBOUNDED PRECEDING) AS sid FROM f
+)
+SELECT client_id, min(client_device_timestamp) AS session_start, max(client_device_timestamp) AS session_end,
+       count(*) AS n_pings,
+       coalesce(sum(CASE WHEN brk = 0 THEN {haversine_sql('plat', 'plon', 'client_point_lat', 'client_point_lon')} END), 0.0) AS path_m
+FROM s GROUP BY client_id, sid
+"""
+
+# DuckDB statement of the distance each client travels per UTC day.
+CLIENT_DAILY_TRAVEL_SQL = f"""
+WITH d AS (SELECT *, CAST(client_device_timestamp AS DATE) AS day FROM ({DEDUP_PINGS_SQL})),
+o AS (
+  SELECT *, lag(client_point_lat) OVER w AS plat, lag(client_point_lon) OVER w AS plon
+  FROM d WINDOW w AS (PARTITION BY client_id, day ORDER BY client_device_timestamp)
+)
+SELECT client_id, day, count(*) AS n_pings,
+       coalesce(sum({haversine_sql('plat', 'plon', 'client_point_lat', 'client_point_lon')}), 0.0) AS distance_m
+FROM o GROUP BY client_id, day
+"""

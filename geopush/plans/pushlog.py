@@ -69,3 +69,31 @@ def push_run_summary(spark: SparkSession, root: str) -> DataFrame:
         F.min("_lo").alias("first_record"),
         F.max("_hi").alias("last_record"),
     )
+
+
+# DuckDB statement of the typed push rows of the push topic.
+DECODE_PUSH_LOG_SQL = """
+WITH r AS (
+  SELECT "partition", "offset", "timestamp" AS broker_timestamp,
+         TRY_CAST(decode(key) AS JSON) AS kj, TRY_CAST(decode(value) AS JSON) AS vj
+  FROM push_log
+),
+k AS (
+  SELECT *, kj ->> '$.client_id' AS cid FROM r
+  WHERE json_type(kj) = 'OBJECT' AND json_type(kj, '$.client_id') = 'VARCHAR'
+    AND json_type(vj) = 'OBJECT' AND json_type(vj, '$.adv_campaign_id') = 'VARCHAR'
+)
+SELECT "partition", "offset", broker_timestamp,
+       CASE WHEN starts_with(cid, '"') AND json_type(TRY_CAST(cid AS JSON)) = 'VARCHAR'
+            THEN TRY_CAST(cid AS JSON) ->> '$' ELSE cid END AS client_id,
+       TRY_CAST(vj ->> '$.client_distance' AS INTEGER) AS client_distance,
+       vj ->> '$.adv_campaign_id' AS adv_campaign_id,
+       vj ->> '$.adv_campaign_name' AS adv_campaign_name,
+       vj ->> '$.adv_campaign_provider_id' AS adv_campaign_provider_id,
+       vj ->> '$.adv_campaign_provider_name' AS adv_campaign_provider_name,
+       vj ->> '$.adv_campaign_description' AS adv_campaign_description,
+       TRY_CAST(vj ->> '$.adv_campaign_start_time' AS DOUBLE) AS adv_campaign_start_time,
+       TRY_CAST(vj ->> '$.adv_campaign_end_time' AS DOUBLE) AS adv_campaign_end_time,
+       TRY_CAST(vj ->> '$.trigger_timestamp' AS DOUBLE) AS trigger_timestamp
+FROM k
+"""

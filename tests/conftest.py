@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import duckdb
@@ -48,7 +49,8 @@ def duck(sf001):
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
-        if df[c].dtype.kind == "M":
+        first = df[c].dropna().iloc[0] if df[c].notna().any() else None
+        if df[c].dtype.kind == "M" or isinstance(first, dt.date):
             df[c] = pd.to_datetime(df[c], utc=True).astype("datetime64[us, UTC]")
     return df
 
