@@ -75,14 +75,26 @@ def classify_envelopes(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _rows_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    Written as a generator over a zero-or-one element array rather than a
+    filter: a filter on a decoded column would be pushed below the decoding
+    projection, so the JSON parse would run once for the filter and again
+    for the projection (and, behind a repartition, in the scan task alone).
+    """
+    row = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(row))
+
+
 def valid_pings(classified: DataFrame) -> DataFrame:
     """Typed pings of the envelopes that pass validation, repeats kept."""
-    return classified.where(F.col("reason") == VALID).select(*DECODED_PING_COLUMNS)
+    return _rows_where(classified, F.col("reason") == VALID, DECODED_PING_COLUMNS)
 
 
 def rejected_envelopes(classified: DataFrame) -> DataFrame:
     """Envelopes that fail validation, bytes unchanged, with the first failing check."""
-    return classified.where(F.col("reason") != VALID).select("partition", "offset", "reason", "key", "value")
+    return _rows_where(classified, F.col("reason") != VALID, ["partition", "offset", "reason", "key", "value"])
 
 
 def decode_pings(envelopes: DataFrame) -> DataFrame:

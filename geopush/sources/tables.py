@@ -20,22 +20,24 @@ def read_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan over the cluster when its files give fewer splits than cores.
 
     Decoding is CPU-heavy per byte; a table stored as one large row group
-    would otherwise be decoded by a single task. Large tables already split
-    into many more partitions than cores and are returned unchanged.
+    would otherwise be decoded by a single task. Rows are hashed on ``keys``
+    (a record id), which is deterministic on retry and needs no sort. Large
+    tables already split into many more partitions than cores and are
+    returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 
 def ping_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Location messages as read from the ping topic."""
-    return spread(read_table(spark, root, "ping_envelopes", schemas.TOPIC_RECORD))
+    return spread(read_table(spark, root, "ping_envelopes", schemas.TOPIC_RECORD), ["partition", "offset"])
 
 
 def push_log(spark: SparkSession, root: str) -> DataFrame:
