@@ -17,4 +17,15 @@ ORACLE_SQL: dict[str, str] = {
     "decode_push_log": pushlog.DECODE_PUSH_LOG_SQL,
     "geo_pushes_batch": flagship.geo_pushes_batch_sql(),
     "geo_pushes_event_time": flagship.geo_pushes_event_time_sql(),
+    "dedup_pings_full_precision": pings.DEDUP_PINGS_FULL_PRECISION_SQL,
+    "client_daily_activity": pings.CLIENT_DAILY_ACTIVITY_SQL,
+    "ping_density_grid": pings.PING_DENSITY_GRID_SQL,
+    "client_home_cell": pings.CLIENT_HOME_CELL_SQL,
+    "heavy_clients": pings.HEAVY_CLIENTS_SQL,
+    "speed_outliers": pings.SPEED_OUTLIERS_SQL,
+    "device_clock_offsets": pings.DEVICE_CLOCK_OFFSETS_SQL,
+    "campaign_quarantine": campaigns.CAMPAIGN_QUARANTINE_SQL,
+    "provider_daily_campaigns": campaigns.PROVIDER_DAILY_CAMPAIGNS_SQL,
+    "push_log_dedup": pushlog.PUSH_LOG_DEDUP_SQL,
+    "push_run_summary": pushlog.PUSH_RUN_SUMMARY_SQL,
 }

@@ -403,3 +403,71 @@ SELECT client_id, day, count(*) AS n_pings,
        coalesce(sum({haversine_sql('plat', 'plon', 'client_point_lat', 'client_point_lon')}), 0.0) AS distance_m
 FROM o GROUP BY client_id, day
 """
+
+# DuckDB statements of the per-client reports over deduplicated pings.
+DEDUP_PINGS_FULL_PRECISION_SQL = f"""
+WITH decoded AS ({DECODE_PINGS_SQL})
+SELECT client_id, client_device_epoch, to_timestamp(floor(client_device_epoch)) AS client_device_timestamp,
+       client_point_lat, client_point_lon
+FROM decoded
+QUALIFY row_number() OVER (PARTITION BY client_id, client_device_epoch
+                           ORDER BY client_point_lat, client_point_lon) = 1
+"""
+
+CLIENT_DAILY_ACTIVITY_SQL = f"""
+WITH d AS ({DEDUP_PINGS_SQL})
+SELECT client_id, CAST(client_device_timestamp AS DATE) AS day, count(*) AS n_pings,
+       min(client_device_timestamp) AS first_seen, max(client_device_timestamp) AS last_seen
+FROM d GROUP BY ALL
+"""
+
+PING_DENSITY_GRID_SQL = f"""
+WITH d AS ({DEDUP_PINGS_SQL})
+SELECT CAST(floor(client_point_lat * 100) AS INTEGER) AS cell_lat, CAST(floor(client_point_lon * 100) AS INTEGER) AS cell_lon,
+       count(*) AS pings, count(DISTINCT client_id) AS clients
+FROM d GROUP BY ALL
+"""
+
+CLIENT_HOME_CELL_SQL = f"""
+WITH d AS ({DEDUP_PINGS_SQL}),
+c AS (
+  SELECT client_id, CAST(floor(client_point_lat * 100) AS INTEGER) AS cell_lat,
+         CAST(floor(client_point_lon * 100) AS INTEGER) AS cell_lon, count(*) AS pings
+  FROM d GROUP BY ALL
+)
+SELECT client_id, cell_lat, cell_lon, pings, pings / sum(pings) OVER (PARTITION BY client_id) AS share
+FROM c
+QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY pings DESC, cell_lat, cell_lon) = 1
+"""
+
+HEAVY_CLIENTS_SQL = f"""
+WITH d AS ({DEDUP_PINGS_SQL}),
+c AS (SELECT client_id, count(*) AS pings FROM d GROUP BY client_id)
+SELECT CAST(row_number() OVER (ORDER BY pings DESC, client_id) AS INTEGER) AS rank, client_id, pings,
+       pings / (SELECT count(*) FROM d) AS share
+FROM c ORDER BY pings DESC, client_id LIMIT 20
+"""
+
+SPEED_OUTLIERS_SQL = f"""
+WITH d AS ({DEDUP_PINGS_SQL}),
+o AS (
+  SELECT *, lag(client_device_timestamp) OVER w AS pt, lag(client_point_lat) OVER w AS plat,
+         lag(client_point_lon) OVER w AS plon
+  FROM d WINDOW w AS (PARTITION BY client_id ORDER BY client_device_timestamp)
+),
+s AS (
+  SELECT client_id, pt AS from_time, client_device_timestamp AS to_time,
+         CAST(trunc({haversine_sql('plat', 'plon', 'client_point_lat', 'client_point_lon')}) AS INTEGER) AS distance_m,
+         epoch(client_device_timestamp) - epoch(pt) AS dt
+  FROM o WHERE pt IS NOT NULL
+)
+SELECT client_id, from_time, to_time, distance_m, distance_m / dt AS speed_mps FROM s WHERE distance_m > 100 * dt
+"""
+
+DEVICE_CLOCK_OFFSETS_SQL = f"""
+WITH d AS (
+  SELECT client_id, epoch_us(broker_timestamp) / 1e6 - client_device_epoch AS o FROM ({DECODE_PINGS_SQL})
+)
+SELECT client_id, count(*) AS n_pings, median(o) AS median_offset_s, min(o) AS min_offset_s, max(o) AS max_offset_s
+FROM d GROUP BY client_id
+"""

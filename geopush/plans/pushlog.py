@@ -97,3 +97,18 @@ SELECT "partition", "offset", broker_timestamp,
        TRY_CAST(vj ->> '$.trigger_timestamp' AS DOUBLE) AS trigger_timestamp
 FROM k
 """
+
+PUSH_LOG_DEDUP_SQL = f"""
+WITH d AS ({DECODE_PUSH_LOG_SQL})
+SELECT client_id, adv_campaign_id, broker_timestamp AS first_sent, trigger_timestamp, client_distance,
+       count(*) OVER (PARTITION BY client_id, adv_campaign_id) AS deliveries
+FROM d
+QUALIFY row_number() OVER (PARTITION BY client_id, adv_campaign_id ORDER BY broker_timestamp, "partition", "offset") = 1
+"""
+
+PUSH_RUN_SUMMARY_SQL = f"""
+WITH d AS ({DECODE_PUSH_LOG_SQL})
+SELECT trigger_timestamp, count(*) AS records, count(DISTINCT (client_id, adv_campaign_id)) AS pairs,
+       min(broker_timestamp) AS first_record, max(broker_timestamp) AS last_record
+FROM d GROUP BY trigger_timestamp
+"""
