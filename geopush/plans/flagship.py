@@ -317,3 +317,81 @@ def geo_pushes_event_time_sql(radius_m: float = RADIUS_M) -> str:
         dist=haversine_sql("client_point_lat", "client_point_lon", "point_lat", "point_lon"),
         radius=int(radius_m),
     )
+
+
+# DuckDB statements of the match tables and the reports built on them.
+RADIUS_MATCHES_SQL = """
+WITH d AS ({dedup}),
+day_rows AS (SELECT * FROM campaign_snapshots WHERE snapshot_date = '{day}'),
+c AS (
+  SELECT DISTINCT id, name, description, provider_id, provider_name, start_time, end_time, point_lat, point_lon
+  FROM day_rows
+  WHERE written_at = (SELECT max(written_at) FROM day_rows)
+    AND start_time IS NOT NULL AND end_time IS NOT NULL AND start_time <= {as_of} AND {as_of} <= end_time
+    AND isfinite(point_lat) AND isfinite(point_lon)
+    AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
+),
+m AS (SELECT *, CAST(trunc({dist}) AS INTEGER) AS client_distance FROM d CROSS JOIN c)
+SELECT client_id, client_device_timestamp, client_point_lat, client_point_lon, id AS adv_campaign_id,
+       point_lat AS adv_campaign_point_lat, point_lon AS adv_campaign_point_lon, client_distance
+FROM m WHERE client_distance <= {radius}
+"""
+
+RADIUS_MATCHES_EVENT_TIME_SQL = """
+WITH d AS ({dedup}),
+cur AS ({current}),
+c AS (
+  SELECT DISTINCT * EXCLUDE (written_at) FROM cur
+  WHERE start_time IS NOT NULL AND end_time IS NOT NULL AND start_time <= end_time
+    AND isfinite(point_lat) AND isfinite(point_lon)
+    AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
+),
+p AS (SELECT *, epoch(client_device_timestamp) AS sec, strftime(client_device_timestamp, '%Y%m%d') AS pday FROM d),
+m AS (
+  SELECT *, CAST(trunc({dist}) AS INTEGER) AS client_distance
+  FROM p JOIN c ON c.snapshot_date = p.pday AND c.start_time <= p.sec AND p.sec <= c.end_time
+)
+SELECT client_id, client_device_timestamp, id AS adv_campaign_id, client_distance, provider_id
+FROM m WHERE client_distance <= {radius}
+"""
+
+
+def _match_sql(template: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M) -> str:
+    from geopush.plans.campaigns import CURRENT_WRITES_SQL
+    from geopush.plans.pings import DEDUP_PINGS_SQL, haversine_sql
+
+    return template.format(
+        dedup=DEDUP_PINGS_SQL,
+        current=CURRENT_WRITES_SQL,
+        day=day,
+        as_of=repr(float(as_of)),
+        radius=int(radius_m),
+        dist=haversine_sql("client_point_lat", "client_point_lon", "point_lat", "point_lon"),
+    )
+
+
+def radius_matches_sql() -> str:
+    return _match_sql(RADIUS_MATCHES_SQL)
+
+
+def radius_matches_event_time_sql() -> str:
+    return _match_sql(RADIUS_MATCHES_EVENT_TIME_SQL)
+
+
+def nearest_campaign_sql() -> str:
+    return f"""
+WITH m AS ({radius_matches_sql()})
+SELECT client_id, client_device_timestamp,
+       arg_min(adv_campaign_id, (client_distance, adv_campaign_id)) AS adv_campaign_id,
+       min(client_distance) AS client_distance, CAST(count(DISTINCT adv_campaign_id) AS INTEGER) AS n_in_range
+FROM m GROUP BY client_id, client_device_timestamp
+"""
+
+
+def pushes_not_yet_sent_sql() -> str:
+    from geopush.plans.pushlog import DECODE_PUSH_LOG_SQL
+
+    return f"""
+WITH p AS ({geo_pushes_batch_sql()}), s AS (SELECT DISTINCT client_id, adv_campaign_id FROM ({DECODE_PUSH_LOG_SQL}))
+SELECT * FROM p ANTI JOIN s USING (client_id, adv_campaign_id)
+"""

@@ -4,7 +4,7 @@ Each statement is defined beside its query's code; this module only collects
 them. Tables are referenced by their names, as views.
 """
 
-from geopush.plans import campaigns, flagship, pings, pushlog
+from geopush.plans import campaigns, flagship, pings, pushlog, reach
 
 ORACLE_SQL: dict[str, str] = {
     "decode_pings": pings.DECODE_PINGS_SQL,
@@ -28,4 +28,12 @@ ORACLE_SQL: dict[str, str] = {
     "provider_daily_campaigns": campaigns.PROVIDER_DAILY_CAMPAIGNS_SQL,
     "push_log_dedup": pushlog.PUSH_LOG_DEDUP_SQL,
     "push_run_summary": pushlog.PUSH_RUN_SUMMARY_SQL,
+    "radius_matches": flagship.radius_matches_sql(),
+    "radius_matches_event_time": "SELECT * EXCLUDE (provider_id) FROM (" + flagship.radius_matches_event_time_sql() + ")",
+    "nearest_campaign": flagship.nearest_campaign_sql(),
+    "pushes_not_yet_sent": flagship.pushes_not_yet_sent_sql(),
+    "client_campaign_exposure": reach.client_campaign_exposure_sql(),
+    "client_campaign_counts": reach.client_campaign_counts_sql(),
+    "campaign_reach_daily": reach.campaign_reach_daily_sql(),
+    "campaign_shared_audience": reach.campaign_shared_audience_sql(),
 }
