@@ -36,4 +36,8 @@ ORACLE_SQL: dict[str, str] = {
     "client_campaign_counts": reach.client_campaign_counts_sql(),
     "campaign_reach_daily": reach.campaign_reach_daily_sql(),
     "campaign_shared_audience": reach.campaign_shared_audience_sql(),
+    "daily_feed_quality": pings.DAILY_FEED_QUALITY_SQL,
+    "snapshot_coverage": campaigns.snapshot_coverage_sql(),
+    "snapshot_day_diff": campaigns.SNAPSHOT_DAY_DIFF_SQL,
+    "push_daily_summary": pushlog.PUSH_DAILY_SUMMARY_SQL,
 }

@@ -471,3 +471,24 @@ WITH d AS (
 SELECT client_id, count(*) AS n_pings, median(o) AS median_offset_s, min(o) AS min_offset_s, max(o) AS max_offset_s
 FROM d GROUP BY client_id
 """
+
+DAILY_FEED_QUALITY_SQL = f"""
+WITH decoded AS ({DECODE_PINGS_SQL}),
+kept AS (
+  SELECT "partition", "offset" FROM decoded
+  QUALIFY row_number() OVER (PARTITION BY client_id, client_device_timestamp
+                             ORDER BY client_device_epoch, client_point_lat, client_point_lon, "partition", "offset") = 1
+),
+late AS (SELECT "partition", "offset" FROM ({LATE_PING_REPORT_SQL})),
+v AS (
+  SELECT CAST(d.broker_timestamp AS DATE) AS day, count(*) AS valid,
+         count(*) FILTER (WHERE k."offset" IS NULL) AS repeats, count(l."offset") AS late
+  FROM decoded d
+  LEFT JOIN kept k USING ("partition", "offset")
+  LEFT JOIN late l USING ("partition", "offset")
+  GROUP BY 1
+),
+e AS (SELECT CAST("timestamp" AS DATE) AS day, count(*) AS envelopes FROM ping_envelopes GROUP BY 1)
+SELECT e.day, envelopes, coalesce(valid, 0) AS valid, coalesce(repeats, 0) AS repeats, coalesce(late, 0) AS late
+FROM e LEFT JOIN v USING (day)
+"""

@@ -112,3 +112,16 @@ SELECT trigger_timestamp, count(*) AS records, count(DISTINCT (client_id, adv_ca
        min(broker_timestamp) AS first_record, max(broker_timestamp) AS last_record
 FROM d GROUP BY trigger_timestamp
 """
+
+PUSH_DAILY_SUMMARY_SQL = f"""
+WITH d AS ({DECODE_PUSH_LOG_SQL}),
+f AS (
+  SELECT client_id, adv_campaign_id, CAST(broker_timestamp AS DATE) AS day, adv_campaign_provider_id AS provider_id,
+         count(*) OVER (PARTITION BY client_id, adv_campaign_id) AS deliveries
+  FROM d
+  QUALIFY row_number() OVER (PARTITION BY client_id, adv_campaign_id ORDER BY broker_timestamp, "partition", "offset") = 1
+)
+SELECT day, provider_id, count(*) AS pushes, count(DISTINCT client_id) AS clients,
+       count(DISTINCT adv_campaign_id) AS campaigns, sum(deliveries - 1) AS repeat_deliveries
+FROM f GROUP BY ALL
+"""
