@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 
 def consecutive_pairs(
-    df: DataFrame, keys: list[str], order: list[str], bucket: Column, carry: list[str]
+    df: DataFrame, keys: list[str], order: list[str], bucket: Column, carry: list[str], include_first: bool = False
 ) -> DataFrame:
     """Each row paired with its predecessor in ``order`` within ``keys``.
 
     ``order`` must be unique within ``keys`` and ``bucket`` must not decrease
     along it. Returns ``keys``, every ``carry`` column and ``prev_<c>`` for it,
-    one row per row that has a predecessor.
+    one row per row that has a predecessor; with ``include_first`` the first
+    row of each key is returned too, with null ``prev_`` columns.
     """
     fields = list(dict.fromkeys(order + carry))
     staged = df.select(*keys, *fields, bucket.alias("_b"))
@@ -38,9 +39,9 @@ def consecutive_pairs(
         F.min(F.struct(*fields)).alias("_first"), F.max(F.struct(*fields)).alias("_last")
     )
     w2 = Window.partitionBy(*keys).orderBy("_b")
-    edges = ends.select(*keys, "_first", F.lag("_last").over(w2).alias("_prev_last")).where(
-        F.col("_prev_last").isNotNull()
-    )
+    edges = ends.select(*keys, "_first", F.lag("_last").over(w2).alias("_prev_last"))
+    if not include_first:
+        edges = edges.where(F.col("_prev_last").isNotNull())
     edge_pairs = edges.select(
         *keys,
         *[F.col("_first." + c).alias(c) for c in carry],

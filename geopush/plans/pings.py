@@ -185,11 +185,11 @@ def client_home_cell(spark: SparkSession, root: str, cells_per_degree: int = 100
     )
 
 
-def _ping_pairs(d: DataFrame, keys: list[str]) -> DataFrame:
+def _ping_pairs(d: DataFrame, keys: list[str], include_first: bool = False) -> DataFrame:
     """Consecutive deduplicated pings of each key, in device-time order."""
     return consecutive_pairs(
         d, keys, ["client_device_timestamp"], hour_bucket("client_device_timestamp"),
-        ["client_device_timestamp", *_POS],
+        ["client_device_timestamp", *_POS], include_first=include_first,
     )
 
 
@@ -230,21 +230,18 @@ def sessionize(pings: DataFrame, gap_seconds: int = 600) -> DataFrame:
     n_pings, path_m. Each ping's session start is a running maximum of session
     starts, carried across hour buckets, so no client is processed in one task.
     """
-    pairs = _ping_pairs(pings, ["client_id"])
+    steps = _ping_pairs(pings, ["client_id"], include_first=True)
     gap = F.unix_seconds("client_device_timestamp") - F.unix_seconds("prev_client_device_timestamp")
-    step = pairs.select(
+    is_start = F.col("prev_client_device_timestamp").isNull() | (gap > gap_seconds)
+    marked = steps.select(
         "client_id",
         "client_device_timestamp",
-        (gap > gap_seconds).alias("_break"),
-        haversine_m("prev_client_point_lat", "prev_client_point_lon", "client_point_lat", "client_point_lon").alias("_d"),
+        F.when(is_start, F.col("client_device_timestamp")).alias("_start"),
+        F.when(
+            ~is_start,
+            haversine_m("prev_client_point_lat", "prev_client_point_lon", "client_point_lat", "client_point_lon"),
+        ).alias("_d"),
     )
-    marked = pings.select("client_id", "client_device_timestamp").join(
-        step, ["client_id", "client_device_timestamp"], "left"
-    )
-    is_start = F.col("_break").isNull() | F.col("_break")
-    marked = marked.withColumn(
-        "_start", F.when(is_start, F.col("client_device_timestamp"))
-    ).withColumn("_d", F.when(is_start, F.lit(None)).otherwise(F.col("_d")))
     with_session = running_max_by_bucket(
         marked, ["client_id"], ["client_device_timestamp"], hour_bucket("client_device_timestamp"), "_start", "session_start"
     )

@@ -52,7 +52,7 @@ def campaign_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def routes(spark: SparkSession, root: str) -> DataFrame:
     """Stored tracks that simulated pings are published from."""
-    return read_table(spark, root, "routes", schemas.ROUTES)
+    return spread(read_table(spark, root, "routes", schemas.ROUTES), ["route_id"])
 
 
 def route_archive(spark: SparkSession, root: str) -> DataFrame:
