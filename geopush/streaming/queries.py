@@ -47,8 +47,13 @@ def match_side(campaigns: DataFrame) -> DataFrame:
 
 
 def stream_matches(unique_pings: DataFrame, campaigns: DataFrame, radius_m: float) -> DataFrame:
-    """Deduplicated pings joined to the static campaigns within the radius."""
-    return radius_join(unique_pings, match_side(campaigns), radius_m)
+    """Deduplicated pings joined to the static campaigns within the radius.
+
+    The campaigns are fixed for the life of the query, so the static side is
+    computed once and checkpointed (to the session's checkpoint folder)
+    instead of being recomputed by every micro-batch.
+    """
+    return radius_join(unique_pings, match_side(campaigns).checkpoint(), radius_m)
 
 
 def geo_push_stream(
