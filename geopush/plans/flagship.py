@@ -196,7 +196,7 @@ def encode_pushes(
     return push_ops.encode_push_records(geo_pushes_batch(spark, root, day, as_of, radius_m))
 
 
-def reference_campaign(spark: SparkSession, root: str) -> tuple[str, float, float] | None:
+def chosen_campaign(spark: SparkSession, root: str) -> tuple[str, float, float] | None:
     """The campaign with the least id among the merged campaigns with usable coordinates.
 
     One row is read back to the driver: the chosen campaign's id and location.
@@ -209,8 +209,8 @@ def reference_campaign(spark: SparkSession, root: str) -> tuple[str, float, floa
 
 
 def ping_campaign_distance(spark: SparkSession, root: str) -> DataFrame:
-    """Whole-metre distance from every deduplicated ping to one reference campaign."""
-    chosen = reference_campaign(spark, root)
+    """Whole-metre distance from every deduplicated ping to one chosen campaign."""
+    chosen = chosen_campaign(spark, root)
     pings = common.unique_pings(spark, root)
     if chosen is None:
         cid, lat, lon = None, None, None
