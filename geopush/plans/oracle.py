@@ -40,4 +40,5 @@ ORACLE_SQL: dict[str, str] = {
     "snapshot_coverage": campaigns.snapshot_coverage_sql(),
     "snapshot_day_diff": campaigns.SNAPSHOT_DAY_DIFF_SQL,
     "push_daily_summary": pushlog.PUSH_DAILY_SUMMARY_SQL,
+    "campaign_funnel_daily": reach.campaign_funnel_daily_sql(),
 }

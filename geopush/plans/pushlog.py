@@ -125,3 +125,18 @@ SELECT day, provider_id, count(*) AS pushes, count(DISTINCT client_id) AS client
        count(DISTINCT adv_campaign_id) AS campaigns, sum(deliveries - 1) AS repeat_deliveries
 FROM f GROUP BY ALL
 """
+
+
+def push_delivery_lag(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Per run of the push query: how long after its frozen trigger time records reached the topic.
+
+    lag is broker time minus trigger time, in seconds, over every delivery of
+    the run (repeats included): count, approximate median and 95th percentile,
+    and maximum. A run whose lags grow far past the trigger period is falling behind.
+    """
+    d = decode_push_log(spark, root).where(F.col("trigger_timestamp").isNotNull())
+    lag = F.unix_micros("broker_timestamp") / F.lit(1_000_000.0) - F.col("trigger_timestamp")
+    q = F.percentile_approx(lag, [0.5, 0.95], accuracy)
+    return d.groupBy("trigger_timestamp").agg(
+        F.count("*").alias("records"), q.alias("_q"), F.max(lag).alias("max_lag_s")
+    ).select("trigger_timestamp", "records", F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"), "max_lag_s")

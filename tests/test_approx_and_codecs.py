@@ -82,3 +82,20 @@ def test_quoted_client_ids_from_earlier_runs_are_unwrapped(spark):
     ]
     got = push_ops.decode_push_records(spark.createDataFrame(recs, TOPIC_RECORD)).collect()
     assert sorted((r.offset, r.client_id) for r in got) == [(0, "abc"), (1, "abc")]
+
+
+def test_push_delivery_lag_quantiles(spark, sf001):
+    from geopush.plans import pushlog
+
+    got = {r.trigger_timestamp: r for r in pushlog.push_delivery_lag(spark, sf001).collect()}
+    d = pushlog.decode_push_log(spark, sf001).where(F.col("trigger_timestamp").isNotNull())
+    lag = (F.unix_micros("broker_timestamp") / 1e6 - F.col("trigger_timestamp")).alias("lag")
+    lists = {r.trigger_timestamp: sorted(r.l) for r in d.groupBy("trigger_timestamp").agg(F.collect_list(lag).alias("l")).collect()}
+    assert got.keys() == lists.keys()
+    for t, values in lists.items():
+        n = len(values)
+        assert got[t].records == n and got[t].max_lag_s == values[-1]
+        tol = max(1, math.ceil(0.01 * n))
+        for p, v in ((0.5, got[t].p50_lag_s), (0.95, got[t].p95_lag_s)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert any(abs(r - math.ceil(p * n)) <= tol for r in ranks)
