@@ -93,3 +93,86 @@ def test_route_points_and_problems_match_python(spark, sf001):
     assert got_points == expected_points
     got_reasons = {r.route_id: r.reason for r in routes.route_quarantine(spark, sf001).collect()}
     assert got_reasons == expected_reasons
+
+
+def _hav(lat1, lon1, lat2, lon2):
+    a = math.sin(math.radians(lat2 - lat1) / 2) ** 2 + math.cos(math.radians(lat1)) * math.cos(
+        math.radians(lat2)
+    ) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    a = min(a, 1.0)
+    return math.atan2(math.sqrt(a), math.sqrt(1 - a)) * 12_742_000
+
+
+def _day_campaigns(sf, day, as_of):
+    rows = [r for r in pq.read_table(f"{sf}/campaign_snapshots.parquet").to_pylist() if r["snapshot_date"] == day]
+    latest = max(r["written_at"] for r in rows)
+
+    def ok(r):
+        s, e, lat, lon = r["start_time"], r["end_time"], r["point_lat"], r["point_lon"]
+        return (
+            r["written_at"] == latest and s is not None and e is not None and s <= as_of <= e
+            and lat is not None and lon is not None and math.isfinite(lat) and math.isfinite(lon)
+            and -90 <= lat <= 90 and -180 <= lon <= 180
+        )
+
+    return [r for r in rows if ok(r)]
+
+
+def test_overlap_pairs_and_groups_match_python(spark, sf001):
+    from geopush.plans import campaigns
+
+    camps = _day_campaigns(sf001, "20250605", 1749124800.0)
+    best = {}
+    for a in camps:
+        for b in camps:
+            if a["id"] < b["id"]:
+                d = int(_hav(a["point_lat"], a["point_lon"], b["point_lat"], b["point_lon"]))
+                if d <= 4000:
+                    best[(a["id"], b["id"])] = min(d, best.get((a["id"], b["id"]), d))
+    got = {(r.id_a, r.id_b): r.distance_m for r in campaigns.campaign_overlap_pairs(spark, sf001).collect()}
+    assert got == best
+    parent = {c["id"]: c["id"] for c in camps}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in best:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for i in parent:
+        members.setdefault(find(i), []).append(i)
+    expected = {i: (min(m), len(m)) for m in members.values() for i in m}
+    groups = {r.id: (r.group_id, r.group_size) for r in campaigns.campaign_overlap_groups(spark, sf001).collect()}
+    assert groups == expected
+
+
+def test_route_lengths_match_python(spark, sf001):
+    pts = {}
+    for r in routes.route_points(spark, sf001).collect():
+        if r.lat is not None and r.lon is not None:
+            pts.setdefault(r.route_id, []).append((r.pos, r.lat, r.lon))
+    got = {r.route_id: (r.n_points, r.length_m) for r in routes.route_lengths(spark, sf001).collect()}
+    assert got.keys() == pts.keys()
+    for rid, p in pts.items():
+        p.sort()
+        length = sum(_hav(a[1], a[2], b[1], b[2]) for a, b in zip(p, p[1:]))
+        assert got[rid][0] == len(p) and math.isclose(got[rid][1], length, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_encoded_pings_decode_back(spark, sf001):
+    from geopush.operators import pings as ping_ops
+    from geopush.sources.schemas import TOPIC_RECORD
+    from pyspark.sql import functions as F
+
+    enc = pings.encode_pings(spark, sf001)
+    records = enc.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_RECORD.fields])
+    back = ping_ops.decode_pings(records).select("client_id", "client_device_epoch", "client_point_lat", "client_point_lon")
+    orig = pings.dedup_pings(spark, sf001).select("client_id", "client_device_epoch", "client_point_lat", "client_point_lon")
+    assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
