@@ -176,3 +176,41 @@ def test_encoded_pings_decode_back(spark, sf001):
     back = ping_ops.decode_pings(records).select("client_id", "client_device_epoch", "client_point_lat", "client_point_lon")
     orig = pings.dedup_pings(spark, sf001).select("client_id", "client_device_epoch", "client_point_lat", "client_point_lon")
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_route_campaign_passes_match_python(spark, sf001):
+    import datetime as dt
+
+    snaps = pq.read_table(f"{sf001}/campaign_snapshots.parquet").to_pylist()
+    latest = {}
+    for r in snaps:
+        latest[r["snapshot_date"]] = max(latest.get(r["snapshot_date"], r["written_at"]), r["written_at"])
+    valid = {}
+    for r in snaps:
+        s, e, lat, lon = r["start_time"], r["end_time"], r["point_lat"], r["point_lon"]
+        if (
+            r["written_at"] == latest[r["snapshot_date"]] and s is not None and e is not None and s <= e
+            and lat is not None and lon is not None and math.isfinite(lat) and math.isfinite(lon)
+            and -90 <= lat <= 90 and -180 <= lon <= 180
+        ):
+            valid.setdefault(r["snapshot_date"], set()).add((r["id"], s, e, lat, lon))
+    routes_rows = {r["route_id"]: r for r in pq.read_table(f"{sf001}/routes.parquet").to_pylist()}
+    expected = {}
+    for rid, r in routes_rows.items():
+        if r["started_at"] is None:
+            continue
+        start = r["started_at"].replace(tzinfo=dt.timezone.utc).timestamp() if r["started_at"].tzinfo is None else r["started_at"].timestamp()
+        day = dt.datetime.fromtimestamp(start, dt.timezone.utc).strftime("%Y%m%d")
+        camps = [c for c in valid.get(day, ()) if c[1] <= start <= c[2]]
+        for pos, x in enumerate(_vertices(r["polyline"]) or []):
+            lat, lon = _num(x, 0), _num(x, 1)
+            if lat is None or lon is None:
+                continue
+            for cid, _, _, clat, clon in camps:
+                d = int(_hav(lat, lon, clat, clon))
+                if d <= 2000:
+                    k = (rid, cid)
+                    old = expected.get(k)
+                    expected[k] = (min(d, old[0]), min(pos, old[1])) if old else (d, pos)
+    got = {(r.route_id, r.adv_campaign_id): (r.min_distance, r.first_pos) for r in routes.route_campaign_passes(spark, sf001).collect()}
+    assert got == expected
