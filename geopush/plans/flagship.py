@@ -289,7 +289,7 @@ c AS (
     AND isfinite(point_lat) AND isfinite(point_lon)
     AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
 ),
-p AS (SELECT *, epoch(client_device_timestamp) AS sec, strftime(client_device_timestamp, '%Y%m%d') AS pday FROM d),
+p AS (SELECT *, epoch(client_device_timestamp) AS sec, strftime(timezone('UTC', client_device_timestamp), '%Y%m%d') AS pday FROM d),
 m AS (
   SELECT *, CAST(trunc({dist}) AS INTEGER) AS client_distance
   FROM p JOIN c ON c.snapshot_date = p.pday AND c.start_time <= p.sec AND p.sec <= c.end_time
@@ -346,7 +346,7 @@ c AS (
     AND isfinite(point_lat) AND isfinite(point_lon)
     AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
 ),
-p AS (SELECT *, epoch(client_device_timestamp) AS sec, strftime(client_device_timestamp, '%Y%m%d') AS pday FROM d),
+p AS (SELECT *, epoch(client_device_timestamp) AS sec, strftime(timezone('UTC', client_device_timestamp), '%Y%m%d') AS pday FROM d),
 m AS (
   SELECT *, CAST(trunc({dist}) AS INTEGER) AS client_distance
   FROM p JOIN c ON c.snapshot_date = p.pday AND c.start_time <= p.sec AND p.sec <= c.end_time

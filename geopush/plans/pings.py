@@ -391,7 +391,7 @@ FROM s GROUP BY client_id, sid
 
 # DuckDB statement of the distance each client travels per UTC day.
 CLIENT_DAILY_TRAVEL_SQL = f"""
-WITH d AS (SELECT *, CAST(client_device_timestamp AS DATE) AS day FROM ({DEDUP_PINGS_SQL})),
+WITH d AS (SELECT *, CAST(timezone('UTC', client_device_timestamp) AS DATE) AS day FROM ({DEDUP_PINGS_SQL})),
 o AS (
   SELECT *, lag(client_point_lat) OVER w AS plat, lag(client_point_lon) OVER w AS plon
   FROM d WINDOW w AS (PARTITION BY client_id, day ORDER BY client_device_timestamp)
@@ -413,7 +413,7 @@ QUALIFY row_number() OVER (PARTITION BY client_id, client_device_epoch
 
 CLIENT_DAILY_ACTIVITY_SQL = f"""
 WITH d AS ({DEDUP_PINGS_SQL})
-SELECT client_id, CAST(client_device_timestamp AS DATE) AS day, count(*) AS n_pings,
+SELECT client_id, CAST(timezone('UTC', client_device_timestamp) AS DATE) AS day, count(*) AS n_pings,
        min(client_device_timestamp) AS first_seen, max(client_device_timestamp) AS last_seen
 FROM d GROUP BY ALL
 """
@@ -478,14 +478,14 @@ kept AS (
 ),
 late AS (SELECT "partition", "offset" FROM ({LATE_PING_REPORT_SQL})),
 v AS (
-  SELECT CAST(d.broker_timestamp AS DATE) AS day, count(*) AS valid,
+  SELECT CAST(timezone('UTC', d.broker_timestamp) AS DATE) AS day, count(*) AS valid,
          count(*) FILTER (WHERE k."offset" IS NULL) AS repeats, count(l."offset") AS late
   FROM decoded d
   LEFT JOIN kept k USING ("partition", "offset")
   LEFT JOIN late l USING ("partition", "offset")
   GROUP BY 1
 ),
-e AS (SELECT CAST("timestamp" AS DATE) AS day, count(*) AS envelopes FROM ping_envelopes GROUP BY 1)
+e AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS envelopes FROM ping_envelopes GROUP BY 1)
 SELECT e.day, envelopes, coalesce(valid, 0) AS valid, coalesce(repeats, 0) AS repeats, coalesce(late, 0) AS late
 FROM e LEFT JOIN v USING (day)
 """

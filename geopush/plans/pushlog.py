@@ -116,7 +116,7 @@ FROM d GROUP BY trigger_timestamp
 PUSH_DAILY_SUMMARY_SQL = f"""
 WITH d AS ({DECODE_PUSH_LOG_SQL}),
 f AS (
-  SELECT client_id, adv_campaign_id, CAST(broker_timestamp AS DATE) AS day, adv_campaign_provider_id AS provider_id,
+  SELECT client_id, adv_campaign_id, CAST(timezone('UTC', broker_timestamp) AS DATE) AS day, adv_campaign_provider_id AS provider_id,
          count(*) OVER (PARTITION BY client_id, adv_campaign_id) AS deliveries
   FROM d
   QUALIFY row_number() OVER (PARTITION BY client_id, adv_campaign_id ORDER BY broker_timestamp, "partition", "offset") = 1
