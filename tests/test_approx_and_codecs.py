@@ -99,3 +99,9 @@ def test_push_delivery_lag_quantiles(spark, sf001):
         for p, v in ((0.5, got[t].p50_lag_s), (0.95, got[t].p95_lag_s)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(r - math.ceil(p * n)) <= tol for r in ranks)
+
+
+def test_shared_audience_salting_changes_nothing(spark, sf001):
+    plain = {tuple(r) for r in reach.campaign_shared_audience(spark, sf001).collect()}
+    salted = {tuple(r) for r in reach.campaign_shared_audience(spark, sf001, chunk=2).collect()}
+    assert plain == salted and plain
