@@ -395,3 +395,22 @@ def pushes_not_yet_sent_sql() -> str:
 WITH p AS ({geo_pushes_batch_sql()}), s AS (SELECT DISTINCT client_id, adv_campaign_id FROM ({DECODE_PUSH_LOG_SQL}))
 SELECT * FROM p ANTI JOIN s USING (client_id, adv_campaign_id)
 """
+
+
+def ping_campaign_distance_sql() -> str:
+    """DuckDB statement of each deduplicated ping's distance to the chosen campaign."""
+    from geopush.plans.campaigns import CAMPAIGN_LATEST_SQL
+    from geopush.plans.pings import DEDUP_PINGS_SQL, haversine_sql
+
+    return f"""
+WITH l AS ({CAMPAIGN_LATEST_SQL}),
+c AS (
+  SELECT id, point_lat, point_lon FROM l
+  WHERE isfinite(point_lat) AND isfinite(point_lon) AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
+  ORDER BY id LIMIT 1
+),
+d AS ({DEDUP_PINGS_SQL})
+SELECT client_id, client_device_timestamp, c.id AS campaign_id,
+       CAST(trunc({haversine_sql('client_point_lat', 'client_point_lon', 'c.point_lat', 'c.point_lon')}) AS INTEGER) AS distance_m
+FROM d CROSS JOIN c
+"""

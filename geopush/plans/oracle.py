@@ -41,4 +41,6 @@ ORACLE_SQL: dict[str, str] = {
     "snapshot_day_diff": campaigns.SNAPSHOT_DAY_DIFF_SQL,
     "push_daily_summary": pushlog.PUSH_DAILY_SUMMARY_SQL,
     "campaign_funnel_daily": reach.campaign_funnel_daily_sql(),
+    "ping_campaign_distance": flagship.ping_campaign_distance_sql(),
+    "campaign_overlap_pairs": campaigns.campaign_overlap_pairs_sql(),
 }
