@@ -23,11 +23,6 @@ def epoch_second(epoch) -> Column:
     return F.timestamp_seconds(F.floor(_col(epoch)))
 
 
-def epoch_micros(epoch) -> Column:
-    """Full-precision timestamp of an epoch-seconds double (microseconds)."""
-    return F.timestamp_micros(F.round(_col(epoch) * 1_000_000).cast("long"))
-
-
 def ts_epoch(ts) -> Column:
     """Epoch seconds of a timestamp as a double, microseconds kept."""
     return F.unix_micros(_col(ts)) / F.lit(1_000_000.0)
@@ -38,11 +33,6 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(SECONDS_PER_DAY * 1_000_000)).cast("int"))
 
 
-def epoch_utc_day(epoch) -> Column:
-    """UTC calendar date of an epoch-seconds double."""
-    return F.date_from_unix_date(F.floor(_col(epoch) / F.lit(SECONDS_PER_DAY)).cast("int"))
-
-
 def day_key(day) -> Column:
     """The ``yyyyMMdd`` folder key of a date."""
     return F.date_format(_col(day), "yyyyMMdd")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geopush.functions import jsonio
 from geopush.functions.geo import valid_position
-from geopush.functions.time import MAX_EPOCH_S, epoch_second, utc_day
+from geopush.functions.time import MAX_EPOCH_S, epoch_second
 from geopush.sources.schemas import DECODED_PING_COLUMNS, DEDUP_PING_COLUMNS
 
 # Validation outcomes of an envelope, in the order they are checked.
@@ -197,7 +197,3 @@ def late_pings(pings: DataFrame, delay_seconds: int = 60) -> DataFrame:
     with_prior = prior_max_device_second(pings)
     lag = F.col("prior_max") - F.unix_seconds("client_device_timestamp")
     return with_prior.where(lag > delay_seconds).withColumn("lag_seconds", lag.cast("long"))
-
-
-def ping_day(ts_col: str = "client_device_timestamp"):
-    return utc_day(F.col(ts_col))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopush.functions.time import day_key, epoch_second, utc_day
+from geopush.functions.time import day_key, utc_day
 from geopush.operators import campaigns as camp
 from geopush.operators import pings as ping_ops
 from geopush.sources import tables
@@ -68,16 +68,3 @@ def ping_second_epoch(col: str = "client_device_timestamp"):
 def ping_day_key(col: str = "client_device_timestamp"):
     return day_key(utc_day(F.col(col)))
 
-
-__all__ = [
-    "FLAGSHIP_AS_OF",
-    "FLAGSHIP_DAY",
-    "RADIUS_M",
-    "classified_envelopes",
-    "valid_pings",
-    "unique_pings",
-    "day_campaigns",
-    "flagship_campaigns",
-    "circles",
-    "epoch_second",
-]

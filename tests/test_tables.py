@@ -139,3 +139,17 @@ def test_offset_gaps(spark, tmp_path):
     spark.createDataFrame(rows, schemas.TOPIC_RECORD).write.parquet(tables.table_path(root, "ping_envelopes"))
     got = sorted(tuple(r) for r in pings.envelope_offset_gaps(spark, root, bucket_size=4).collect())
     assert got == [("pings", 0, 5, 6, 2), ("pings", 0, 9, 11, 3)]
+
+
+def test_folding_daily_upserts_gives_campaign_latest(spark, sf001):
+    from geopush.operators.campaigns import current_writes
+
+    cur = current_writes(tables.campaign_snapshots(spark, sf001)).cache()
+    days = sorted(r.snapshot_date for r in cur.select("snapshot_date").distinct().collect())
+    table = campaigns.campaign_latest(spark, sf001).limit(0)
+    for day in days:
+        table = campaigns.upsert_snapshot(table, cur.where(F.col("snapshot_date") == day), day).checkpoint()
+    got = sorted(tuple(map(str, r)) for r in table.collect())
+    expected = sorted(tuple(map(str, r)) for r in campaigns.campaign_latest(spark, sf001).select(*table.columns).collect())
+    cur.unpersist()
+    assert got == expected
