@@ -414,3 +414,33 @@ SELECT client_id, client_device_timestamp, c.id AS campaign_id,
        CAST(trunc({haversine_sql('client_point_lat', 'client_point_lon', 'c.point_lat', 'c.point_lon')}) AS INTEGER) AS distance_m
 FROM d CROSS JOIN c
 """
+
+
+def geo_pushes_full_precision_sql(day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M) -> str:
+    """DuckDB statement of the flagship with pings deduplicated on the raw device time."""
+    from geopush.plans.pings import DEDUP_PINGS_FULL_PRECISION_SQL, haversine_sql
+
+    return f"""
+WITH p AS ({DEDUP_PINGS_FULL_PRECISION_SQL}),
+day_rows AS (SELECT * FROM campaign_snapshots WHERE snapshot_date = '{day}'),
+c AS (
+  SELECT * FROM day_rows
+  WHERE written_at = (SELECT max(written_at) FROM day_rows)
+    AND start_time IS NOT NULL AND end_time IS NOT NULL AND start_time <= {as_of!r} AND {as_of!r} <= end_time
+    AND isfinite(point_lat) AND isfinite(point_lon) AND point_lat BETWEEN -90 AND 90 AND point_lon BETWEEN -180 AND 180
+),
+m AS (
+  SELECT *, CAST(trunc({haversine_sql('client_point_lat', 'client_point_lon', 'point_lat', 'point_lon')}) AS INTEGER) AS client_distance
+  FROM p CROSS JOIN c
+)
+SELECT client_id, client_distance, id AS adv_campaign_id, name AS adv_campaign_name,
+       provider_id AS adv_campaign_provider_id, provider_name AS adv_campaign_provider_name,
+       description AS adv_campaign_description, start_time AS adv_campaign_start_time,
+       end_time AS adv_campaign_end_time, CAST({as_of!r} AS DOUBLE) AS trigger_timestamp
+FROM m WHERE client_distance <= {int(radius_m)}
+QUALIFY row_number() OVER (
+  PARTITION BY client_id, id
+  ORDER BY client_device_epoch, client_distance, client_point_lat, client_point_lon,
+           name NULLS FIRST, description NULLS FIRST, provider_id NULLS FIRST, provider_name NULLS FIRST,
+           start_time NULLS FIRST, end_time NULLS FIRST) = 1
+"""

@@ -43,4 +43,5 @@ ORACLE_SQL: dict[str, str] = {
     "campaign_funnel_daily": reach.campaign_funnel_daily_sql(),
     "ping_campaign_distance": flagship.ping_campaign_distance_sql(),
     "campaign_overlap_pairs": campaigns.campaign_overlap_pairs_sql(),
+    "geo_pushes_full_precision": flagship.geo_pushes_full_precision_sql(),
 }
