@@ -4,7 +4,7 @@ Each statement is defined beside its query's code; this module only collects
 them. Tables are referenced by their names, as views.
 """
 
-from geopush.plans import campaigns, flagship, pings, pushlog, reach
+from geopush.plans import campaigns, flagship, pings, pushlog, reach, routes
 
 ORACLE_SQL: dict[str, str] = {
     "decode_pings": pings.DECODE_PINGS_SQL,
@@ -44,4 +44,7 @@ ORACLE_SQL: dict[str, str] = {
     "ping_campaign_distance": flagship.ping_campaign_distance_sql(),
     "campaign_overlap_pairs": campaigns.campaign_overlap_pairs_sql(),
     "geo_pushes_full_precision": flagship.geo_pushes_full_precision_sql(),
+    "campaign_snapshot_read": campaigns.campaign_snapshot_read_sql(),
+    "active_campaigns": campaigns.active_campaigns_sql(),
+    "route_union": routes.ROUTE_UNION_SQL,
 }

@@ -159,3 +159,11 @@ def route_campaign_passes(spark: SparkSession, root: str, radius_m: float = RADI
         F.min("d").alias("min_distance"), F.min("pos").cast("int").alias("first_pos")
     )
 
+
+
+# DuckDB statement of current and archived routes aligned by column name.
+ROUTE_UNION_SQL = """
+SELECT route_id, client_id, polyline, started_at, step_seconds, CAST(NULL AS VARCHAR) AS source FROM routes
+UNION ALL
+SELECT NULL, NULL, polyline, NULL, NULL, source FROM route_archive
+"""
