@@ -9,6 +9,7 @@ from geopush.functions.time import day_key, utc_day
 from geopush.operators import campaigns as camp
 from geopush.operators import pings as ping_ops
 from geopush.sources import tables
+from geopush.sources.campaigns import MissingSnapshotError
 
 # Defaults of the flagship: the snapshot day, the frozen clock and the radius.
 FLAGSHIP_DAY = "20250605"
@@ -29,8 +30,16 @@ def unique_pings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_campaigns(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """The current write of one snapshot day, read with its fixed schema."""
-    return camp.day_current_write(tables.campaign_snapshots(spark, root), day)
+    """The current write of one snapshot day, read with its fixed schema.
+
+    A day without a snapshot is an error, never an empty campaign list: a push
+    run against it would silently send nothing. The check reads one row of the
+    day-filtered log.
+    """
+    rows = camp.day_current_write(tables.campaign_snapshots(spark, root), day)
+    if rows.isEmpty():
+        raise MissingSnapshotError(f"no campaign snapshot for day {day}")
+    return rows
 
 
 def flagship_campaigns(spark: SparkSession, root: str, day: str, as_of: float) -> DataFrame:

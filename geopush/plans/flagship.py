@@ -68,15 +68,16 @@ def geo_pushes_batch(
     spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """Backfill of the flagship over the whole ping table (lateness ignored)."""
-    return geo_pushes(common.unique_pings(spark, root), common.flagship_campaigns(spark, root, day, as_of), as_of, radius_m)
+    campaigns = common.flagship_campaigns(spark, root, day, as_of)
+    return geo_pushes(common.unique_pings(spark, root), campaigns, as_of, radius_m)
 
 
 def geo_pushes_full_precision(
     spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """The flagship with pings deduplicated on the full device timestamp."""
-    pings = ping_ops.dedup_pings_full_precision(common.valid_pings(spark, root))
     keyed = camp.with_row_key(common.flagship_campaigns(spark, root, day, as_of))
+    pings = ping_ops.dedup_pings_full_precision(common.valid_pings(spark, root))
     matches = radius_join(pings, common.circles(keyed), radius_m)
     order = ["client_device_epoch", "client_distance", "client_point_lat", "client_point_lon", "row_key"]
     return pushes_from_matches(matches, keyed, order, F.lit(float(as_of)))

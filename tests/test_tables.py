@@ -153,3 +153,10 @@ def test_folding_daily_upserts_gives_campaign_latest(spark, sf001):
     expected = sorted(tuple(map(str, r)) for r in campaigns.campaign_latest(spark, sf001).select(*table.columns).collect())
     cur.unpersist()
     assert got == expected
+
+
+def test_flagship_fails_for_a_day_without_snapshot(spark, snapshot_root):
+    from geopush.plans import flagship
+
+    with pytest.raises(store.MissingSnapshotError, match="20250611"):
+        flagship.geo_pushes_batch(spark, snapshot_root, day="20250611")
