@@ -49,8 +49,7 @@ def pushes_in_topic(spark: SparkSession, folder: str) -> DataFrame:
     return push_ops.decode_push_records(topics.read_folder(spark, folder)).select(*PUSH_COLUMNS)
 
 
-def _run_pushes(spark, root, work, day, as_of, radius_m, expire_pairs=False) -> None:
-    campaigns = common.flagship_campaigns(spark, root, day, as_of)
+def _run_pushes(spark, work, campaigns, as_of, radius_m, expire_pairs=False) -> None:
     pushes = sq.geo_push_stream(topics.read_folder_stream(spark, f"{work}/ping_topic"), campaigns, as_of, radius_m,
                                 expire_pairs=expire_pairs)
     _finish(sq.start_push_query(pushes, f"{work}/checkpoints", sink="files", path=f"{work}/push_topic",
@@ -61,9 +60,10 @@ def geo_pushes_stream(
     spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """The flagship continuous query over the replayed ping topic: pushes it appended."""
+    campaigns = common.flagship_campaigns(spark, root, day, as_of)
     work = scratch_dir(spark, "geo-pushes-stream")
     _replay(spark, root, f"{work}/ping_topic")
-    _run_pushes(spark, root, work, day, as_of, radius_m)
+    _run_pushes(spark, work, campaigns, as_of, radius_m)
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
@@ -71,11 +71,12 @@ def geo_pushes_resume(
     spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """Stop the flagship at a broker time, restart it on the same checkpoint later; both runs' pushes."""
+    campaigns = common.flagship_campaigns(spark, root, day, as_of)
     work = scratch_dir(spark, "geo-pushes-resume")
     _replay(spark, root, f"{work}/ping_topic", before=RESUME_SPLIT)
-    _run_pushes(spark, root, work, day, as_of, radius_m)
+    _run_pushes(spark, work, campaigns, as_of, radius_m)
     _replay(spark, root, f"{work}/ping_topic", from_=RESUME_SPLIT)
-    _run_pushes(spark, root, work, day, as_of, radius_m)
+    _run_pushes(spark, work, campaigns, as_of, radius_m)
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
@@ -83,9 +84,10 @@ def geo_pushes_catch_up(
     spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """A scheduled catch-up run: process everything available on the checkpoint, then stop."""
+    campaigns = common.flagship_campaigns(spark, root, day, as_of)
     work = scratch_dir(spark, "geo-pushes-catch-up")
     _replay(spark, root, f"{work}/ping_topic")
-    _run_pushes(spark, root, work, day, as_of, radius_m)
+    _run_pushes(spark, work, campaigns, as_of, radius_m)
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
@@ -93,9 +95,10 @@ def stream_push_expiry(
     spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """Flagship variant whose per-pair state expires with the watermark."""
+    campaigns = common.flagship_campaigns(spark, root, day, as_of)
     work = scratch_dir(spark, "geo-pushes-expiry")
     _replay(spark, root, f"{work}/ping_topic")
-    _run_pushes(spark, root, work, day, as_of, radius_m, expire_pairs=True)
+    _run_pushes(spark, work, campaigns, as_of, radius_m, expire_pairs=True)
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
