@@ -1,8 +1,8 @@
 """Shared scratch space for jobs that write intermediate tables or stream state.
 
 Jobs write under the folder the cluster names in ``spark.checkpoint.dir``
-(a shared file system visible to every executor), never under a
-machine-local temporary folder. Each run takes a fresh, uniquely named
+(a shared file system visible to every executor), or below the warehouse
+folder when none is named; never under a machine-local temporary folder. Each run takes a fresh, uniquely named
 subfolder, so no run ever reuses or removes another run's files.
 """
 
@@ -14,12 +14,12 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder; without one, a folder in the warehouse becomes it."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
