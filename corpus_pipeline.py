@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopush.llm import packing, quality, substrings, toxicity
+from geopush.llm import packing, quality, similarity_join, substrings, toxicity
 from geopush.llm.queries import table, vocabulary
 from geopush.plans.workspace import scratch_dir
 
@@ -31,6 +31,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, score="toxic_score").where("toxic_score < 0.5").select(*docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each group linked by sharing four fifths of their five-word shingles."""
+    groups = similarity_join.similar_texts(docs)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages of 35 words and more that occur more than once."""
     cut = substrings.remove_repeated_passages(docs)
@@ -45,6 +51,7 @@ def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 STAGES = [
     ("quality", drop_low_quality),
     ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
     ("repeated passages", cut_repeated_passages),
     ("packing", pack),
 ]

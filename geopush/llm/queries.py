@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopush.llm import byte_bpe, licenses, packing, quality, substrings, toxicity
+from geopush.llm import byte_bpe, language_model, licenses, neighbours, packing, quality, similarity_join, substrings, toxicity
 from geopush.plans.workspace import scratch_dir
 from geopush.sources.tables import table_path
 
@@ -21,6 +21,12 @@ def vocabulary(name: str, folder: str | None = None) -> byte_bpe.Vocabulary:
     return byte_bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken"))
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings to each whose id is divisible by 50."""
+    vectors = neighbours.usable(table(spark, root, "embeddings"))
+    return neighbours.search(neighbours.build_index(vectors, copies=6), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; labels of one fold in five are held out."""
     docs = table(spark, root, "documents")
@@ -30,6 +36,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (toxicity.fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; one fold in five is held out, one of the others tunes the mixture."""
+    fold = toxicity.fold(F.col("doc_id"))
+    scored = language_model.score_texts(table(spark, root, "documents"), train=fold != 1, tune=fold == 2)
+    return scored.select("doc_id", (fold == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return similarity_join.similar_texts(table(spark, root, "documents"), width=3, percent=90)
+
+
 def license_statements(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.scan_licenses(table(spark, root, "documents").select("doc_id", "text"))
