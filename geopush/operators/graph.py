@@ -1,11 +1,11 @@
-"""Connected components of an edge table, by iterated minimum-label propagation.
-
-Every vertex starts with its own id as label; each round a vertex takes the
-least label among itself and its neighbours. Rounds are joins and keyed
-aggregations, so each runs distributed; the number of rounds grows with the
-graph's diameter, not with its size. The inputs are checkpointed once and the
-labels every round (reliable checkpoints in the session's checkpoint folder),
-so no round recomputes the lineage that built the graph.
+"""Connected components of an edge table, by alternating star operations.
+
+Every edge points from a larger id to a smaller one. A large-star step links
+each vertex's larger neighbours to the smallest one around it, a small-star
+step its smaller neighbours; both keep the components. In about log(n) rounds
+each component has become a star around its least id, even if it was a long
+chain. Rounds are joins and keyed aggregations, checkpointed in the session's
+checkpoint folder so that no round recomputes the ones before.
 """
 
 from __future__ import annotations
@@ -13,28 +13,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geopush.plans.workspace import checkpoint_root
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    around = edges.union(edges.select("dst", "src"))
+    least = around.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
+    return around.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    siblings = edges.join(least, "src").where("dst > least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return siblings.union(least)
+
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex ``id`` with the least ``id`` of its component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (ids of
     ``vertices``). Returns ``id``, ``component``.
     """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["src"] == labels["id"]).select(
-            both["dst"].alias("id"), labels["component"].alias("offer")
-        )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            F.col("component").alias("_old"),
-        ).checkpoint()
-        changed = updated.where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated.select("id", "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    checkpoint_root(edges.sparkSession)
+    stars = (
+        edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct().checkpoint()
+    )
+    mark = None
+    while True:
+        now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == mark:
+            break
+        mark = now
+        stars = _small_star(_large_star(stars)).distinct().checkpoint()
+    return vertices.select("id").distinct().join(stars, F.col("id") == F.col("src"), "left").select(
+        "id", F.coalesce("dst", "id").alias("component"))
