@@ -1,6 +1,6 @@
 """Toxicity classifier that does not react to which group a text mentions.
 
-A logistic model over the distinct words of a text. For every labelled text
+A logistic model over the distinct words of a text and their beginnings. For every labelled text
 that names an identity term, a copy with the terms swapped is made, and the
 loss adds the squared change of the score between the two, so that neutral
 mentions of one group score like those of another.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from geopush.llm.substrings import known
-from geopush.llm.words import NOT_ALPHANUMERIC, chunks, split_words
+from geopush.llm.words import NOT_ALPHANUMERIC, chunks, hash_spans, raw_bytes, spans
 
 #: Groups of terms that can stand for one another in a sentence.
 IDENTITY_TERMS = (
@@ -30,73 +30,94 @@ IDENTITY_TERMS = (
 )
 #: Labelled texts used for fitting, at most.
 SAMPLE_ROWS = 12_000
-#: A word must occur in this many fitted texts to be a feature.
+#: A feature must occur in this many fitted texts.
 LEAST_TEXTS = 4
 
 
+#: A text's features are its words and, as insults come in many forms, their first bytes, this many.
+BEGINNINGS = (4, 6)
+#: Features kept for fitting: those whose share differs most between toxic and other texts.
+MOST_FEATURES = 4000
+
+
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word (first row) and its beginnings, and where each text's words start."""
+    data, bounds = raw_bytes(texts)
+    starts, ends = spans(data, bounds, NOT_ALPHANUMERIC)
+    stops = np.concatenate([ends, *(np.minimum(ends, starts + length) for length in BEGINNINGS)])
+    hashes = hash_spans(data, np.tile(starts, len(BEGINNINGS) + 1), stops, fold_case=True)
+    return hashes.reshape(len(BEGINNINGS) + 1, -1), np.searchsorted(starts, bounds)
+
+
 class ToxicityModel(NamedTuple):
-    """Word hashes in ascending order, their weights, and the intercept."""
+    """Feature hashes in ascending order, their weights (and a last one of zero), and the intercept."""
 
-    words: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of each text being toxic."""
-        split = split_words(texts, NOT_ALPHANUMERIC, fold_case=True)
-        at = np.flatnonzero(known(split.hashes, self.words))
-        text = np.searchsorted(split.bounds, at, "right") - 1
-        pairs = np.unique(text * (len(self.words) + 1) + np.searchsorted(self.words, split.hashes[at]))
-        sums = np.bincount(pairs // (len(self.words) + 1), self.weights[pairs % (len(self.words) + 1)], minlength=len(texts))
+        hashes, bounds = features(texts)
+        kind, at = np.nonzero(known(hashes, self.features))
+        text = np.searchsorted(bounds, at, "right") - 1
+        size = len(self.weights)
+        pairs = np.unique(text * size + np.searchsorted(self.features, hashes[kind, at]))
+        sums = np.bincount(pairs // size, self.weights[pairs % size], minlength=len(texts))
         return 1 / (1 + np.exp(-np.clip(self.intercept + sums, -30, 30)))
 
 
-def _term_hashes(groups: tuple[tuple[str, ...], ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each identity term, sorted, and of the term that replaces it."""
+def _terms(groups: tuple[tuple[str, ...], ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of each identity term, sorted by word, and of the term that replaces it."""
     terms = [(term, group[(i + 1) % len(group)]) for group in groups for i, term in enumerate(group)]
-    own, other = (split_words(pa.array(column, pa.large_string()), NOT_ALPHANUMERIC, fold_case=True).hashes for column in zip(*terms, strict=True))
-    order = np.argsort(own)
-    return own[order], other[order]
+    own, other = (features(pa.array(column, pa.large_string()))[0] for column in zip(*terms, strict=True))
+    order = np.argsort(own[0])
+    return own[0, order], other[:, order]
 
 
-def word_sets(labelled: DataFrame, groups: tuple[tuple[str, ...], ...]) -> DataFrame:
-    """``toxic, words, swapped``: distinct word hashes of each text, and with identity terms swapped (null without any)."""
-    terms, others = _term_hashes(groups)
+def feature_sets(labelled: DataFrame, groups: tuple[tuple[str, ...], ...]) -> DataFrame:
+    """``toxic, own, swapped``: distinct features of each text, and with identity terms swapped (null without any)."""
+    terms, others = _terms(groups)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in chunks(batch.column("text")):
-                split = split_words(texts, NOT_ALPHANUMERIC, fold_case=True)
-                words, swapped = [], []
-                for a, b in zip(split.bounds[:-1], split.bounds[1:], strict=True):
-                    own = np.unique(split.hashes[a:b])
-                    named = known(own, terms)
-                    words.append(own.tobytes())
-                    own = np.where(named, others[np.searchsorted(terms, own) % len(terms)], own)
-                    swapped.append(own.tobytes() if named.any() else None)
-                yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(row, len(texts)), pa.array(words, pa.binary()), pa.array(swapped, pa.binary())], names=["toxic", "words", "swapped"])
+                hashes, bounds = features(texts)
+                named = known(hashes[0], terms)
+                other = hashes.copy()
+                other[:, named] = others[:, np.searchsorted(terms, hashes[0, named])]
+                own, swapped = [], []
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    own.append(np.unique(hashes[:, a:b]).tobytes())
+                    swapped.append(np.unique(other[:, a:b]).tobytes() if named[a:b].any() else None)
+                yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(row, len(texts)), pa.array(own, pa.binary()), pa.array(swapped, pa.binary())], names=["toxic", "own", "swapped"])
 
-    return labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(extract, "toxic int, words binary, swapped binary")
+    return labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(extract, "toxic int, own binary, swapped binary")
 
 
-def fit_weights(toxic: np.ndarray, words: list[bytes], swapped: list[bytes | None], fairness: float = 10.0, sparsity: float = 1e-3, turns: int = 400) -> ToxicityModel:
+def fit_weights(toxic: np.ndarray, own: list[bytes], swapped: list[bytes | None], fairness: float = 10.0, sparsity: float = 1e-4, turns: int = 500) -> ToxicityModel:
     """Logistic regression with an L1 penalty and the counterfactual penalty, by accelerated proximal gradient steps."""
-    sets = [np.frombuffer(w, np.uint64) for w in words]
-    found, texts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-    found = found[texts >= LEAST_TEXTS]
+    sets = [np.frombuffer(w, np.uint64) for w in own]
+    flat = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    found, which, texts = np.unique(flat, return_inverse=True, return_counts=True)
+    of_toxic = np.bincount(which, np.repeat(toxic, [len(s) for s in sets]), minlength=len(found))
+    mean = toxic.mean() if len(toxic) else 0.0
+    differs = np.abs(of_toxic - texts * mean) / np.sqrt(texts * mean * (1 - mean) + 1e-9)
+    differs[texts < LEAST_TEXTS] = 0
+    found = np.sort(found[np.argsort(-differs, kind="stable")[: min(MOST_FEATURES, int((differs > 0).sum()))]])
     if not len(found) or toxic.min() == toxic.max():
         share = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 0.01
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(1), float(np.log(share / (1 - share))))
 
-    def features(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def entries(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         flat = np.concatenate([*rows, np.zeros(0, np.uint64)])
         keep = known(flat, found)
         return row[keep], np.searchsorted(found, flat[keep])
 
-    row, column = features(sets)
-    pairs = [(np.frombuffer(s, np.uint64), own) for s, own in zip(swapped, sets, strict=True) if s is not None]
-    plus, minus = features([own for _, own in pairs]), features([s for s, _ in pairs])
+    row, column = entries(sets)
+    pairs = [(np.frombuffer(s, np.uint64), before) for s, before in zip(swapped, sets, strict=True) if s is not None]
+    plus, minus = entries([before for _, before in pairs]), entries([after for after, _ in pairs])
     n, m = len(sets), len(found)
     # texts hold different numbers of words: each feature gets a step of its own
     size = np.bincount(row, minlength=n).max() + 1
@@ -126,8 +147,8 @@ def fit_toxicity(labelled: DataFrame, groups: tuple[tuple[str, ...], ...] = IDEN
 
     Without rows of both classes, every text gets the same low or high score.
     """
-    rows = word_sets(labelled.where("toxic is not null").limit(sample_rows), groups).toArrow()
-    return fit_weights(rows["toxic"].to_numpy().astype(float), rows["words"].to_pylist(), rows["swapped"].to_pylist())
+    rows = feature_sets(labelled.where("toxic is not null").limit(sample_rows), groups).toArrow()
+    return fit_weights(rows["toxic"].to_numpy().astype(float), rows["own"].to_pylist(), rows["swapped"].to_pylist())
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
