@@ -171,7 +171,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: st
     members = grouped.select("group", "id", "tokens")
     sides = opened.join(members, "group").select("group", "other_group", F.lit(0).alias("side"), "id", "tokens").union(
         opened.where("group != other_group").join(members.withColumnRenamed("group", "other_group"), "other_group").select("group", "other_group", F.lit(1), "id", "tokens"))
-    links = sides.groupBy("group", "other_group").applyInArrow(lambda t: _open(t, percent), "src bigint, dst bigint")
+    folder = scratch_dir(spark, "links")
+    sides.groupBy("group", "other_group").applyInArrow(lambda t: _open(t, percent), "src bigint, dst bigint").write.parquet(folder)
+    links = spark.read.parquet(folder)
 
     ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
     components = connected_components(ends, links)
