@@ -142,12 +142,12 @@ def fit_weights(toxic: np.ndarray, own: list[bytes], swapped: list[bytes | None]
     return ToxicityModel(found[used], np.append(weights[used], 0.0), bias)
 
 
-def fit_toxicity(labelled: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on rows ``text, toxic`` (1 for toxic); callers bound their number by ``sample_rows``, as ``labelled_sample`` does.
+def fit_toxicity(labelled: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
+    """Fit on rows ``text, toxic`` (1 for toxic), whose number the caller bounds as ``labelled_sample`` does.
 
     Without rows of both classes, every text gets the same low or high score.
     """
-    rows = feature_sets(labelled.where("toxic is not null").limit(sample_rows), groups).toArrow()
+    rows = feature_sets(labelled.where("toxic is not null"), groups).toArrow()
     return fit_weights(rows["toxic"].to_numpy().astype(float), rows["own"].to_pylist(), rows["swapped"].to_pylist())
 
 
