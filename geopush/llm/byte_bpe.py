@@ -90,7 +90,7 @@ def split_pieces(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class WordMemory:
     """Ids of words met before, by hash; forgotten as a whole when they are too many."""
 
-    LIMIT = 1 << 20
+    LIMIT = 1 << 19
 
     def __init__(self):
         self.words, self.at, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -138,11 +138,11 @@ class Vocabulary:
         return cls([ranks[i] for i in range(len(ranks))])
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
 
     def _fill(self, keys: np.ndarray, ranks: np.ndarray) -> None:
-        """Lay the pairs out in a table of 2**21 slots, each in the first free slot from its own on."""
-        self.keys, self.ranks = np.full((1 << 21) + 64, -1, np.int64), np.full((1 << 21) + 64, _NONE, np.int64)
+        """Lay the pairs out in a table of 2**20 slots, each in the first free slot from its own on."""
+        self.keys, self.ranks = np.full((1 << 20) + 64, -1, np.int64), np.zeros((1 << 20) + 64, np.int32)
         slots, self.reach = self._slot(keys), 0
         while len(keys):
             free = self.keys[slots] == -1

@@ -99,8 +99,11 @@ def fit_weights(toxic: np.ndarray, own: list[bytes], swapped: list[bytes | None]
     """Logistic regression with an L1 penalty and the counterfactual penalty, by accelerated proximal gradient steps."""
     sets = [np.frombuffer(w, np.uint64) for w in own]
     flat = np.concatenate([*sets, np.zeros(0, np.uint64)])
-    found, which, texts = np.unique(flat, return_inverse=True, return_counts=True)
-    of_toxic = np.bincount(which, np.repeat(toxic, [len(s) for s in sets]), minlength=len(found))
+    found, texts = np.unique(flat, return_counts=True)
+    in_toxic, count = np.unique(np.concatenate([*(s for s, t in zip(sets, toxic, strict=True) if t), np.zeros(0, np.uint64)]), return_counts=True)
+    of_toxic = np.zeros(len(found))
+    of_toxic[np.searchsorted(found, in_toxic)] = count
+    del flat
     mean = toxic.mean() if len(toxic) else 0.0
     differs = np.abs(of_toxic - texts * mean) / np.sqrt(texts * mean * (1 - mean) + 1e-9)
     differs[texts < LEAST_TEXTS] = 0

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Everything in ASCII but digits and letters.
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -62,6 +62,7 @@ def chunks(texts: pa.ChunkedArray | pa.Array, limit: int = CHUNK_BYTES) -> Itera
             yield row + at, part.slice(at, to - at)
             at = to
         row += len(part)
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
