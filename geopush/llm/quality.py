@@ -122,4 +122,5 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     failed = fails[0]
     for one in fails[1:]:
         failed = failed | one
-    return measured.join(cutoffs, key == cutoffs["stratum"], "left").select(*[measured[c] for c in measured.columns], (~failed).alias("passes"))
+    # a language has a row only if hundreds of good texts in it are labelled
+    return measured.join(F.broadcast(cutoffs), key == cutoffs["stratum"], "left").select(*[measured[c] for c in measured.columns], (~failed).alias("passes"))
