@@ -15,5 +15,6 @@ Layout:
 """
 
 DEFAULT_RADIUS_M = 2000
-DEFAULT_WATERMARK = "1 minute"
+# Spark drops rows at the watermark; device times are whole seconds, so this keeps those exactly a minute behind.
+DEFAULT_WATERMARK = "1 minute 1 millisecond"
 DEFAULT_TRIGGER = "30 seconds"

@@ -29,11 +29,12 @@ def day_current_write(snapshot_log: DataFrame, day: str) -> DataFrame:
 
 
 def is_active_at(at) -> Column:
-    """``start_time <= at <= end_time``, both ends inclusive; null bounds are inactive."""
+    """``start_time <= at <= end_time``, both ends inclusive; null and NaN bounds are inactive."""
     at = F.lit(at) if not isinstance(at, Column) else at
     return F.coalesce(
         F.col("start_time").isNotNull()
         & F.col("end_time").isNotNull()
+        & ~F.isnan("end_time")
         & (F.col("start_time") <= at)
         & (at <= F.col("end_time")),
         F.lit(False),

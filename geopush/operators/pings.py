@@ -145,7 +145,7 @@ def dedup_pings_full_precision(pings: DataFrame) -> DataFrame:
     )
 
 
-def stream_dedup(pings: DataFrame, watermark: str | None = "1 minute", keys=("client_id", "client_device_timestamp")) -> DataFrame:
+def stream_dedup(pings: DataFrame, watermark: str | None = "1 minute 1 millisecond", keys=("client_id", "client_device_timestamp")) -> DataFrame:
     """Streaming deduplication under an event-time watermark declared first.
 
     With the watermark before the deduplication, state for seconds older than

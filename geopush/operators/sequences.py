@@ -63,30 +63,24 @@ def running_max_by_bucket(df: DataFrame, keys: list[str], order: list[str], buck
     )
 
 
-def exact_median(df: DataFrame, key: str, value: str, partitions: int | None = None) -> DataFrame:
+def exact_median(df: DataFrame, key: str, value: str, width: float = 1.0) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values for even counts).
 
-    Rows are range-partitioned on (key, value), so a key with very many values
-    spans many tasks. Each row's rank is its rank inside its range partition
-    plus the counts of the same key in earlier partitions, taken from a small
-    per-(partition, key) table. Only the one or two middle rows are kept.
+    Values fall into buckets ``width`` wide. A running count over each key's
+    buckets shows which one or two hold the middle, and only their rows are
+    ranked, so a key with very many values spreads over many tasks.
     """
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.select(key, value).repartitionByRange(n_parts, key, value).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_r", F.row_number().over(Window.partitionBy("_pid", key).orderBy(value)))
-    blocks = ranged.groupBy("_pid", key).agg(F.count("*").alias("_c"))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "_pid",
-        key,
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_start"),
-        F.sum("_c").over(Window.partitionBy(key)).alias("_n"),
+    placed = df.where(F.col(value).isNotNull()).select(key, value, F.floor(F.col(value) / width).alias("_b"))
+    counts = placed.groupBy(key, "_b").agg(F.count("*").alias("_c"))
+    up_to = Window.partitionBy(key).orderBy("_b")
+    counts = counts.select(
+        key, "_b", "_c", (F.sum("_c").over(up_to) - F.col("_c")).alias("_start"), F.sum("_c").over(Window.partitionBy(key)).alias("_n")
     )
-    ranked = local.join(blocks, ["_pid", key]).withColumn("_rank", F.col("_start") + F.col("_r"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return middle.groupBy(key).agg(F.avg(value).alias("median"))
+    lo, hi = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
+    middle = counts.where((F.col("_start") < hi) & (F.col("_start") + F.col("_c") >= lo))
+    rank = F.col("_start") + F.row_number().over(Window.partitionBy(key, "_b").orderBy(value))
+    ranked = placed.join(middle, [key, "_b"]).withColumn("_rank", rank)
+    return ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi)).groupBy(key).agg(F.avg(value).alias("median"))
 
 
 def hour_bucket(ts_col: str) -> Column:

@@ -187,7 +187,8 @@ def pushes_not_yet_sent(
     """Flagship pushes whose (client, campaign) pair the push topic does not hold yet."""
     sent = push_ops.decode_push_records(tables.push_log(spark, root)).select("client_id", "adv_campaign_id")
     sent = sent.distinct()
-    return geo_pushes_batch(spark, root, day, as_of, radius_m).join(sent, ["client_id", "adv_campaign_id"], "left_anti")
+    pushes = geo_pushes_batch(spark, root, day, as_of, radius_m)
+    return pushes.join(sent, ["client_id", "adv_campaign_id"], "left_anti").select(*pushes.columns)
 
 
 def encode_pushes(

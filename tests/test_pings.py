@@ -128,7 +128,7 @@ def test_consecutive_pairs_across_buckets_match_brute_force(spark):
 def test_exact_median_matches_statistics(spark):
     rows = [("hot", float(v)) for v in [5, 1, 9, 3, 7, 2, 8, 2]] + [("odd", 4.0), ("odd", 1.0), ("odd", 10.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r.median for r in exact_median(df, "k", "v", partitions=3).collect()}
+    got = {r.k: r.median for r in exact_median(df, "k", "v", width=0.5).collect()}
     assert got == {
         "hot": statistics.median([5, 1, 9, 3, 7, 2, 8, 2]),
         "odd": statistics.median([4.0, 1.0, 10.0]),
