@@ -62,7 +62,6 @@ def chunks(texts: pa.ChunkedArray | pa.Array, limit: int = CHUNK_BYTES) -> Itera
             yield row + at, part.slice(at, to - at)
             at = to
         row += len(part)
-    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
