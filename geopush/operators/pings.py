@@ -25,8 +25,8 @@ def classify_envelopes(envelopes: DataFrame) -> DataFrame:
     (whole second, UTC), ``client_point_lat``, ``client_point_lon``,
     ``broker_timestamp`` and ``reason`` (``'valid'`` or the first failing
     check). Values are parsed once with a typed parse into doubles; only the
-    few rows it cannot classify (malformed text, fields of other JSON types,
-    quoted special numbers) are parsed again into variants to learn each
+    few rows it cannot classify (malformed text, fields missing or of other
+    JSON types, quoted special numbers) are parsed again into variants to learn each
     field's JSON type.
     """
     value_text = F.col("value").cast("string")
@@ -45,12 +45,11 @@ def classify_envelopes(envelopes: DataFrame) -> DataFrame:
     ts, lat, lon = F.col("_ts"), F.col("_lat"), F.col("_lon")
     in_range = valid_position(lat, lon) & ~F.isnan(ts) & (ts >= 0) & (ts < F.lit(float(MAX_EPOCH_S)))
 
-    fast_missing = F.col("_fast.timestamp").isNull() | F.col("_fast.lat").isNull() | F.col("_fast.lon").isNull()
     slow_missing = [jsonio.is_missing(F.col("_typed")[f]) for f in fields]
     slow_number = [jsonio.is_number(F.col("_typed")[f]) for f in fields]
     value_reason = (
-        F.when(~F.col("_slow_path"), F.when(fast_missing, "missing_field"))
-        .when(~jsonio.is_json_object("_typed"), "bad_json")
+        F.when(~F.col("_slow_path"), None)
+        .when(F.col("_typed").isNull(), "bad_json")
         .when(slow_missing[0] | slow_missing[1] | slow_missing[2], "missing_field")
         .when(~(slow_number[0] & slow_number[1] & slow_number[2]), "bad_type")
     )

@@ -42,12 +42,12 @@ def encode_push_records(pushes: DataFrame) -> DataFrame:
     return pushes.select("client_id", "adv_campaign_id", key.alias("key"), value.alias("value"))
 
 
-_PUSH_KEY_SCHEMA = "client_id variant"
-_PUSH_VALUE_SCHEMA = (
-    "client_distance int, adv_campaign_id variant, adv_campaign_name string, "
-    "adv_campaign_provider_id string, adv_campaign_provider_name string, "
-    "adv_campaign_description string, adv_campaign_start_time double, "
-    "adv_campaign_end_time double, trigger_timestamp double"
+_PUSH_KEY_TYPE = "struct<client_id: variant>"
+_PUSH_VALUE_TYPE = (
+    "struct<client_distance: int, adv_campaign_id: variant, adv_campaign_name: string, "
+    "adv_campaign_provider_id: string, adv_campaign_provider_name: string, "
+    "adv_campaign_description: string, adv_campaign_start_time: double, "
+    "adv_campaign_end_time: double, trigger_timestamp: double>"
 )
 
 
@@ -58,8 +58,8 @@ def decode_push_records(records: DataFrame) -> DataFrame:
     and its value a JSON object with a string ``adv_campaign_id``. Client ids
     that earlier runs sent still wrapped in JSON quotes are unwrapped.
     """
-    key = F.from_json(F.col("key").cast("string"), _PUSH_KEY_SCHEMA)
-    value = F.from_json(F.col("value").cast("string"), _PUSH_VALUE_SCHEMA)
+    key = jsonio.parse_whole(F.col("key").cast("string"), _PUSH_KEY_TYPE)
+    value = jsonio.parse_whole(F.col("value").cast("string"), _PUSH_VALUE_TYPE)
     staged = records.withColumns({"_k": key, "_v": value})
     cid_ok = F.schema_of_variant(F.col("_k.client_id")) == "STRING"
     aid_ok = F.schema_of_variant(F.col("_v.adv_campaign_id")) == "STRING"

@@ -27,7 +27,8 @@ def route_union(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_polyline(polyline: Column) -> Column:
     """A polyline's vertices as arrays of variants; null when not a JSON array of arrays."""
-    return F.from_json(polyline, "array<array<variant>>")
+    vertices = jsonio.parse_whole(polyline, "array<array<variant>>")
+    return F.when(~F.exists(vertices, lambda v: v.isNull()), vertices)
 
 
 def _vertex_number(v: Column, i: int) -> Column:
