@@ -15,7 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from geopush.functions.time import MAX_EPOCH_S
 from geopush.operators import pushes as push_ops
 from geopush.plans import common
 from geopush.plans.common import FLAGSHIP_AS_OF, FLAGSHIP_DAY, RADIUS_M
@@ -23,7 +25,7 @@ from geopush.plans.workspace import scratch_dir
 from geopush.sources import tables, topics
 from geopush.sources.schemas import PUSH_COLUMNS
 from geopush.streaming import queries as sq
-from geopush.streaming.late import start_late_side_output
+from geopush.streaming.late import SIDE_COLUMNS, start_late_side_output
 
 # The flagship resume run stops at this broker time and restarts after the rest arrives.
 RESUME_SPLIT = dt.datetime(2025, 6, 8, tzinfo=dt.timezone.utc)
@@ -114,9 +116,22 @@ def ping_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/pings")
 
 
-def _run_to_table(spark: SparkSession, root: str, purpose: str, build) -> DataFrame:
+def _close_windows(spark: SparkSession, folder: str) -> None:
+    """Publish one last ping from the far end of device time, which closes every window before it.
+
+    Its own window stays open, so nothing of it is emitted.
+    """
+    value = F.to_json(F.struct(F.lit(MAX_EPOCH_S - 1).alias("timestamp"), F.lit(0).alias("lat"), F.lit(0).alias("lon")))
+    ping = spark.range(1).select(F.lit("closing").alias("key"), value.alias("value"))
+    topics.publish_batch(topics.as_records(ping, "pings"), folder)
+
+
+def _run_to_table(spark: SparkSession, root: str, purpose: str, build, windowed: bool = True) -> DataFrame:
+    """What a continuous query appends for the whole replayed topic, the last windows of a windowed one included."""
     work = scratch_dir(spark, purpose)
     _replay(spark, root, f"{work}/ping_topic")
+    if windowed:
+        _close_windows(spark, f"{work}/ping_topic")
     frame = build(topics.read_folder_stream(spark, f"{work}/ping_topic"))
     _finish(sq.start_file_query(frame, f"{work}/out", f"{work}/checkpoints/out", purpose.replace("-", "_")))
     return spark.read.parquet(f"{work}/out")
@@ -124,7 +139,7 @@ def _run_to_table(spark: SparkSession, root: str, purpose: str, build) -> DataFr
 
 def stream_dedup_pings(spark: SparkSession, root: str) -> DataFrame:
     """Pings deduplicated per client and second under a one-minute watermark."""
-    return _run_to_table(spark, root, "stream-dedup", sq.unique_ping_stream)
+    return _run_to_table(spark, root, "stream-dedup", sq.unique_ping_stream, windowed=False)
 
 
 def stream_client_minute_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -151,10 +166,5 @@ def stream_late_ping_side_output(spark: SparkSession, root: str) -> DataFrame:
     _replay(spark, root, f"{work}/ping_topic")
     valid = sq.stream_valid_pings(topics.read_folder_stream(spark, f"{work}/ping_topic"))
     _finish(start_late_side_output(valid, f"{work}/side", f"{work}/side_state", f"{work}/checkpoints/side"))
-    try:
-        return spark.read.parquet(f"{work}/side").drop("batch")
-    except Exception:  # nothing was late
-        from pyspark.sql.types import StructType
-
-        schema = StructType([f for f in valid.schema.fields if f.name in ("partition", "offset", "client_id", "client_device_epoch", "broker_timestamp")])
-        return spark.createDataFrame([], schema)
+    side = StructType([valid.schema[c] for c in SIDE_COLUMNS])
+    return spark.read.schema(side).parquet(f"{work}/side").select(*SIDE_COLUMNS)

@@ -2,28 +2,27 @@
 
 Spark's streaming operators drop late rows silently. This query keeps them:
 for every micro-batch it compares each ping's device second with the greatest
-device second of all earlier micro-batches (tracked in a small per-batch state
-table) and appends the pings more than ``delay_seconds`` behind it to a side
+device second of all earlier micro-batches (each writes the greatest so far to
+a small state table) and appends the pings more than ``delay_seconds`` behind it to a side
 table. Both writes are keyed by batch id and overwrite that batch only, so a
 replayed batch after a failure writes the same rows again, never twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 SIDE_COLUMNS = ["partition", "offset", "client_id", "client_device_epoch", "broker_timestamp"]
+_STATE = "max_second long"
 
 
-def _max_before(spark, state_path: str, batch_id: int):
-    try:
-        state = spark.read.parquet(state_path)
-    except Exception:  # no state yet: the first batch
+def _max_before(spark: SparkSession, state_path: str, batch_id: int) -> int | None:
+    """Greatest device second of all earlier micro-batches; null when they held no ping."""
+    if batch_id == 0:
         return None
-    row = state.where(F.col("batch") < batch_id).agg(F.max("max_second")).first()
-    return None if row is None else row[0]
+    return spark.read.schema(_STATE).parquet(f"{state_path}/batch={batch_id - 1}").first()[0]
 
 
 def start_late_side_output(
@@ -40,17 +39,13 @@ def start_late_side_output(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = batch.withColumn("_dev", F.unix_seconds("client_device_timestamp"))
+        staged = batch.withColumn("_dev", F.unix_seconds("client_device_timestamp")).persist()
         before = _max_before(spark, state_path, batch_id)
-        if before is not None:
-            late = staged.where(F.col("_dev") < F.lit(before - delay_seconds)).select(*SIDE_COLUMNS)
-            late.write.mode("overwrite").parquet(f"{side_path}/batch={batch_id}")
-        here = staged.agg(F.max("_dev")).first()[0]
-        known = [v for v in (before, here) if v is not None]
-        if known:
-            spark.createDataFrame([(max(known),)], "max_second long").write.mode("overwrite").parquet(
-                f"{state_path}/batch={batch_id}"
-            )
+        late = F.lit(False) if before is None else F.col("_dev") < before - delay_seconds
+        staged.where(late).select(*SIDE_COLUMNS).write.mode("overwrite").parquet(f"{side_path}/batch={batch_id}")
+        latest = staged.agg(F.greatest(F.max("_dev"), F.lit(before).cast("long"))).first()[0]
+        spark.createDataFrame([(latest,)], _STATE).write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
+        staged.unpersist()
 
     writer = valid_pings.writeStream.foreachBatch(process).queryName(query_name).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
