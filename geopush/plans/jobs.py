@@ -19,7 +19,7 @@ def _publish(keyed: DataFrame, folder: str | None, servers: str | None, topic: s
     if servers:
         topics.publish_kafka(keyed, servers, topic)
     else:
-        topics.publish_batch(topics.as_records(keyed, topic), folder)
+        topics.publish_keyed(keyed, folder, topic)
 
 
 def publish_geo_pushes(

@@ -1,9 +1,9 @@
 """Runs of the continuous queries over the ping table, replayed as a topic.
 
-Each job publishes the ping table into a fresh folder topic in broker-time
-order (one file per day of broker time, so each micro-batch is a contiguous
-span of arrival time), runs the continuous query on it until everything
-available is processed, and returns what the query's sink holds. The folder
+Each job publishes the ping table into a fresh folder topic, one day of broker
+time after the other, and after each day runs the continuous query on its
+checkpoint until everything available is processed, so each micro-batch is a
+contiguous span of arrival time. It returns what the query's sink holds. The folder
 topic, sinks and checkpoints live in a new folder under the session's
 checkpoint directory. In production the same builders read Kafka instead.
 """
@@ -11,6 +11,7 @@ checkpoint directory. In production the same builders read Kafka instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from geopush.plans.workspace import scratch_dir
 from geopush.sources import tables, topics
 from geopush.sources.schemas import PUSH_COLUMNS
 from geopush.streaming import queries as sq
-from geopush.streaming.late import SIDE_COLUMNS, start_late_side_output
+from geopush.streaming.late import SIDE_COLUMNS, start_dedup_with_side_output
 
 # The flagship resume run stops at this broker time and restarts after the rest arrives.
 RESUME_SPLIT = dt.datetime(2025, 6, 8, tzinfo=dt.timezone.utc)
@@ -37,13 +38,20 @@ def _finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
 
 
-def _replay(spark: SparkSession, root: str, folder: str, before=None, from_=None) -> None:
+def _ping_stream(spark: SparkSession, work: str) -> DataFrame:
+    """A new ping topic in the run's folder, as a stream that takes all new records at once."""
+    topics.create_folder(spark, f"{work}/ping_topic")
+    return topics.read_folder_stream(spark, f"{work}/ping_topic", max_files_per_trigger=None)
+
+
+def _replay(spark: SparkSession, root: str, work: str, run: Callable[[], None], before=None, from_=None) -> None:
+    """Publish the ping table day by day; ``run`` processes each day."""
     env = tables.ping_envelopes(spark, root)
     if before is not None:
         env = env.where(F.col("timestamp") < F.lit(before))
     if from_ is not None:
         env = env.where(F.col("timestamp") >= F.lit(from_))
-    topics.replay_in_time_order(env, folder)
+    topics.replay_in_time_order(env, f"{work}/ping_topic", run)
 
 
 def pushes_in_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,11 +59,12 @@ def pushes_in_topic(spark: SparkSession, folder: str) -> DataFrame:
     return push_ops.decode_push_records(topics.read_folder(spark, folder)).select(*PUSH_COLUMNS)
 
 
-def _run_pushes(spark, work, campaigns, as_of, radius_m, expire_pairs=False) -> None:
-    pushes = sq.geo_push_stream(topics.read_folder_stream(spark, f"{work}/ping_topic"), campaigns, as_of, radius_m,
-                                expire_pairs=expire_pairs)
-    _finish(sq.start_push_query(pushes, f"{work}/checkpoints", sink="files", path=f"{work}/push_topic",
-                                available_now=True))
+def _push_run(spark, work, campaigns, as_of, radius_m, expire_pairs=False) -> Callable[[], None]:
+    """A function that runs the flagship over what its ping topic holds by then."""
+    pushes = sq.geo_push_stream(_ping_stream(spark, work), campaigns, as_of, radius_m, expire_pairs=expire_pairs)
+    return lambda: _finish(
+        sq.start_push_query(pushes, f"{work}/checkpoints", sink="files", path=f"{work}/push_topic", available_now=True)
+    )
 
 
 def geo_pushes_stream(
@@ -64,8 +73,7 @@ def geo_pushes_stream(
     """The flagship continuous query over the replayed ping topic: pushes it appended."""
     campaigns = common.flagship_campaigns(spark, root, day, as_of)
     work = scratch_dir(spark, "geo-pushes-stream")
-    _replay(spark, root, f"{work}/ping_topic")
-    _run_pushes(spark, work, campaigns, as_of, radius_m)
+    _replay(spark, root, work, _push_run(spark, work, campaigns, as_of, radius_m))
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
@@ -75,21 +83,18 @@ def geo_pushes_resume(
     """Stop the flagship at a broker time, restart it on the same checkpoint later; both runs' pushes."""
     campaigns = common.flagship_campaigns(spark, root, day, as_of)
     work = scratch_dir(spark, "geo-pushes-resume")
-    _replay(spark, root, f"{work}/ping_topic", before=RESUME_SPLIT)
-    _run_pushes(spark, work, campaigns, as_of, radius_m)
-    _replay(spark, root, f"{work}/ping_topic", from_=RESUME_SPLIT)
-    _run_pushes(spark, work, campaigns, as_of, radius_m)
+    _replay(spark, root, work, _push_run(spark, work, campaigns, as_of, radius_m), before=RESUME_SPLIT)
+    _replay(spark, root, work, _push_run(spark, work, campaigns, as_of, radius_m), from_=RESUME_SPLIT)
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
 def geo_pushes_catch_up(
     spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
 ) -> DataFrame:
-    """A scheduled catch-up run: process everything available on the checkpoint, then stop."""
+    """Scheduled catch-up runs, one a day: each processes everything available on the checkpoint, then stops."""
     campaigns = common.flagship_campaigns(spark, root, day, as_of)
     work = scratch_dir(spark, "geo-pushes-catch-up")
-    _replay(spark, root, f"{work}/ping_topic")
-    _run_pushes(spark, work, campaigns, as_of, radius_m)
+    _replay(spark, root, work, _push_run(spark, work, campaigns, as_of, radius_m))
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
@@ -99,20 +104,25 @@ def stream_push_expiry(
     """Flagship variant whose per-pair state expires with the watermark."""
     campaigns = common.flagship_campaigns(spark, root, day, as_of)
     work = scratch_dir(spark, "geo-pushes-expiry")
-    _replay(spark, root, f"{work}/ping_topic")
-    _run_pushes(spark, work, campaigns, as_of, radius_m, expire_pairs=True)
+    _replay(spark, root, work, _push_run(spark, work, campaigns, as_of, radius_m, expire_pairs=True))
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
 def ping_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Land valid pings into a day-partitioned table and rejected envelopes into a quarantine table."""
     work = scratch_dir(spark, "ping-ingest")
-    _replay(spark, root, f"{work}/ping_topic")
-    landed, rejected = sq.ingest_streams(topics.read_folder_stream(spark, f"{work}/ping_topic"))
-    q1 = sq.start_file_query(landed, f"{work}/pings", f"{work}/checkpoints/landed", "ping_ingest_landed", ["day"])
-    q2 = sq.start_file_query(rejected, f"{work}/quarantine", f"{work}/checkpoints/quarantine", "ping_ingest_quarantine")
-    _finish(q1)
-    _finish(q2)
+    landed, rejected = sq.ingest_streams(_ping_stream(spark, work))
+
+    def run() -> None:
+        marks = f"{work}/checkpoints"
+        both = [
+            sq.start_file_query(landed, f"{work}/pings", f"{marks}/landed", "ping_ingest_landed", ["day"]),
+            sq.start_file_query(rejected, f"{work}/quarantine", f"{marks}/quarantine", "ping_ingest_quarantine"),
+        ]
+        for query in both:
+            _finish(query)
+
+    _replay(spark, root, work, run)
     return spark.read.parquet(f"{work}/pings")
 
 
@@ -123,17 +133,21 @@ def _close_windows(spark: SparkSession, folder: str) -> None:
     """
     value = F.to_json(F.struct(F.lit(MAX_EPOCH_S - 1).alias("timestamp"), F.lit(0).alias("lat"), F.lit(0).alias("lon")))
     ping = spark.range(1).select(F.lit("closing").alias("key"), value.alias("value"))
-    topics.publish_batch(topics.as_records(ping, "pings"), folder)
+    topics.publish_keyed(ping, folder, "pings")
 
 
 def _run_to_table(spark: SparkSession, root: str, purpose: str, build, windowed: bool = True) -> DataFrame:
     """What a continuous query appends for the whole replayed topic, the last windows of a windowed one included."""
     work = scratch_dir(spark, purpose)
-    _replay(spark, root, f"{work}/ping_topic")
+    frame = build(_ping_stream(spark, work))
+
+    def run() -> None:
+        _finish(sq.start_file_query(frame, f"{work}/out", f"{work}/checkpoints/out", purpose.replace("-", "_")))
+
+    _replay(spark, root, work, run)
     if windowed:
         _close_windows(spark, f"{work}/ping_topic")
-    frame = build(topics.read_folder_stream(spark, f"{work}/ping_topic"))
-    _finish(sq.start_file_query(frame, f"{work}/out", f"{work}/checkpoints/out", purpose.replace("-", "_")))
+        run()
     return spark.read.parquet(f"{work}/out")
 
 
@@ -161,10 +175,10 @@ def stream_client_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_ping_side_output(spark: SparkSession, root: str) -> DataFrame:
-    """Valid pings a one-minute device-time watermark refuses, kept in a side table."""
+    """Valid pings too late for deduplication under a one-minute watermark, kept in a side table."""
     work = scratch_dir(spark, "late-side")
-    _replay(spark, root, f"{work}/ping_topic")
-    valid = sq.stream_valid_pings(topics.read_folder_stream(spark, f"{work}/ping_topic"))
-    _finish(start_late_side_output(valid, f"{work}/side", f"{work}/side_state", f"{work}/checkpoints/side"))
+    valid = sq.stream_valid_pings(_ping_stream(spark, work))
+    places = [f"{work}/{name}" for name in ("unique", "side", "recent_keys", "checkpoints/dedup")]
+    _replay(spark, root, work, lambda: _finish(start_dedup_with_side_output(valid, *places)))
     side = StructType([valid.schema[c] for c in SIDE_COLUMNS])
     return spark.read.schema(side).parquet(f"{work}/side").select(*SIDE_COLUMNS)

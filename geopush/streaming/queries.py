@@ -19,6 +19,7 @@ from geopush.operators import campaigns as camp
 from geopush.operators import pings as ping_ops
 from geopush.operators import pushes as push_ops
 from geopush.operators.proximity import radius_join
+from geopush.sources import topics
 from geopush.sources.schemas import CAMPAIGN_COLUMNS, DECODED_PING_COLUMNS, DEDUP_PING_COLUMNS, PUSH_COLUMNS
 
 
@@ -117,16 +118,9 @@ def start_push_query(
                 .option("topic", topic)
             )
         elif sink == "files":
-            stamped = records.select(
-                F.col("key").cast("binary").alias("key"),
-                F.col("value").cast("binary").alias("value"),
-                F.lit(topic or query_name).alias("topic"),
-                F.lit(0).alias("partition"),
-                F.lit(None).cast("long").alias("offset"),
-                F.current_timestamp().alias("timestamp"),
-                F.lit(0).alias("timestampType"),
+            writer = records.writeStream.foreachBatch(
+                lambda batch, batch_id: topics.publish_micro_batch(batch, batch_id, path, topic or query_name)
             )
-            writer = stamped.writeStream.format("parquet").option("path", path)
         else:
             raise ValueError(f"unknown sink {sink!r}")
     writer = writer.queryName(query_name).outputMode("append").option(
