@@ -31,6 +31,8 @@ from geopush.streaming.late import SIDE_COLUMNS, start_dedup_with_side_output
 # The flagship resume run stops at this broker time and restarts after the rest arrives.
 RESUME_SPLIT = dt.datetime(2025, 6, 8, tzinfo=dt.timezone.utc)
 
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -45,13 +47,21 @@ def _ping_stream(spark: SparkSession, work: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, root: str, work: str, run: Callable[[], None], before=None, from_=None) -> None:
-    """Publish the ping table day by day; ``run`` processes each day."""
+    """Publish the ping table day by day; ``run`` processes each day.
+
+    Runs in between end without the empty micro-batch that only moves state on: the next day's does that.
+    """
     env = tables.ping_envelopes(spark, root)
     if before is not None:
         env = env.where(F.col("timestamp") < F.lit(before))
     if from_ is not None:
         env = env.where(F.col("timestamp") >= F.lit(from_))
-    topics.replay_in_time_order(env, f"{work}/ping_topic", run)
+    before_replay = spark.conf.get(EMPTY_BATCHES)
+    spark.conf.set(EMPTY_BATCHES, "false")
+    try:
+        topics.replay_in_time_order(env, f"{work}/ping_topic", run)
+    finally:
+        spark.conf.set(EMPTY_BATCHES, before_replay)
 
 
 def pushes_in_topic(spark: SparkSession, folder: str) -> DataFrame:
