@@ -8,9 +8,10 @@ Kafka topics (``servers`` given) or folder topics with the Kafka record layout.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geopush.operators import pushes as push_ops
-from geopush.plans import campaigns, flagship, pings, routes
+from geopush.plans import campaigns, common, flagship, pings, routes
 from geopush.plans.common import FLAGSHIP_AS_OF, FLAGSHIP_DAY, RADIUS_M
 from geopush.sources import tables, topics
 
@@ -69,3 +70,22 @@ def write_campaign_quarantine(spark: SparkSession, root: str, path: str) -> None
 def write_route_quarantine(spark: SparkSession, root: str, path: str) -> None:
     """Append routes that cannot be fully published, with their reason, to the route quarantine table."""
     routes.route_quarantine(spark, root).write.mode("append").parquet(path)
+
+
+def update_campaign_table(spark: SparkSession, root: str, path: str, day: str) -> DataFrame:
+    """Upsert one day's snapshot into the campaign table and return the new table.
+
+    Each day's table is kept at ``{path}/as_of={day}`` and starts from that of
+    the snapshot day before it, so days run in order: a missing earlier table
+    is an error. A repeated run replaces its own day only.
+    """
+    rows = common.day_campaigns(spark, root, day)
+    earlier = tables.campaign_snapshots(spark, root).where(F.col("snapshot_date") < day)
+    previous = earlier.agg(F.max("snapshot_date")).first()[0]
+    schema = campaigns.campaign_latest(spark, root).schema
+    if previous is None:
+        table = spark.createDataFrame([], schema)
+    else:
+        table = spark.read.schema(schema).parquet(f"{path}/as_of={previous}")
+    campaigns.upsert_snapshot(table, rows, day).write.mode("overwrite").parquet(f"{path}/as_of={day}")
+    return spark.read.schema(schema).parquet(f"{path}/as_of={day}")

@@ -19,15 +19,16 @@ class MissingSnapshotError(LookupError):
     """Raised when a day has no campaign snapshot."""
 
 
-def write_snapshot(campaigns: DataFrame, store_root: str, compression: str = "gzip") -> None:
+def write_snapshot(campaigns: DataFrame, store_root: str, compression: str = "gzip", tasks_per_day: int = 32) -> None:
     """Write campaign rows with a ``date`` (yyyyMMdd) column, replacing only those days.
 
-    Rows are clustered by day before the write so each day's folder gets few
-    files, and no other day's folder is touched.
+    Rows are clustered by day and campaign id before the write, so up to
+    ``tasks_per_day`` tasks share a large day; adaptive execution merges small
+    ones into few files. No other day's folder is touched.
     """
     (
         campaigns.select(*CAMPAIGN_COLUMNS, F.col("date").cast("string"))
-        .repartition("date")
+        .repartition("date", F.pmod(F.xxhash64("id"), F.lit(tasks_per_day)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
