@@ -16,12 +16,16 @@ from geopush.plans.workspace import scratch_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents that pass the calibrated quality rules."""
+    """Keep documents that pass the calibrated quality rules and do not repeat over half of their words.
+
+    Languages with too few labels for cutoffs of their own get those of all languages together.
+    """
     folder = scratch_dir(spark, "measures")
     quality.measure_texts(docs.select("doc_id", "lang", "text")).write.parquet(folder)
-    cutoffs = quality.fit_cutoffs(spark.read.parquet(folder), table(spark, root, "labels"))
+    measured, labels = spark.read.parquet(folder), table(spark, root, "labels")
+    cutoffs = quality.fill_cutoffs(quality.fit_cutoffs(measured, labels), quality.fit_pooled_cutoffs(measured, labels))
     row = docs.withColumn("whole_text", F.col("text"))
-    judged = quality.judge(quality.measure_texts(row), cutoffs).where("passes")
+    judged = quality.judge(quality.measure_texts(row), cutoffs, limits={"repeat_share": 0.5}).where("passes")
     return judged.withColumnRenamed("whole_text", "text").select(*docs.columns)
 
 

@@ -92,35 +92,70 @@ def binomial_tail(successes: Column, trials: Column, share: float) -> Column:
     return F.when(k >= n * share, F.lit(1.0)).otherwise(F.least(F.lit(1.0), down["sum"] + down["term"] * ratio / (1 - F.least(ratio, F.lit(0.999999)))))
 
 
-def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
-    """``stratum`` and a cutoff for each rule: null where no cutoff can be shown to be safe.
-
-    ``measured`` has ``doc_id``, the stratum and the measures; ``labels`` has
-    ``doc_id, quality`` (1 for good texts). With probability ``1 - error``, in
-    every stratum at once, all rules together reject at most the share
-    ``false_rejection`` of good texts.
-    """
+def count_rejections(measured: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
+    """``stratum, n, rule, cutoff, rejected``: how many of a stratum's ``n`` good texts each cutoff would reject."""
     good = labels.where("quality = 1").select("doc_id").distinct()
     counts = (
         measured.join(good, "doc_id").groupBy(F.coalesce(F.col(stratum), F.lit("")).alias("stratum"))
         .agg(F.count("*").alias("n"), *[
             F.sum((F.col(rule) > cutoff).cast("long")).alias(f"{rule}:{i}") for rule, cutoffs in CUTOFFS.items() for i, cutoff in enumerate(cutoffs)])
     )
-    tests = counts.select("stratum", "n", F.explode(F.array(*[
+    return counts.select("stratum", "n", F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.lit(float(cutoff)).alias("cutoff"), F.col(f"{rule}:{i}").alias("rejected"))
         for rule, cutoffs in CUTOFFS.items() for i, cutoff in enumerate(cutoffs)])).alias("test")).select("stratum", "n", "test.*")
+
+
+def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
+    """``stratum`` and a cutoff for each rule: null where no cutoff can be shown to be safe.
+
+    ``measured`` has ``doc_id``, the stratum and the measures; ``labels`` has
+    ``doc_id, quality`` (1 for good texts). With probability ``1 - error``, in
+    every stratum at once, all rules together reject at most the share
+    ``false_rejection`` of good texts.
+    """
+    tests = count_rejections(measured, labels, stratum)
     made = F.count("*").over(Window.partitionBy())
     passed = tests.withColumn("tests", made).where(
         binomial_tail(F.col("rejected"), F.col("n"), false_rejection / len(CUTOFFS)) <= error / F.col("tests"))
     return passed.groupBy("stratum").agg(*[F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cutoff") for rule in CUTOFFS])
 
 
-def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """``measured`` plus ``passes``: no measure exceeds the cutoff of the row's stratum."""
+def fit_pooled_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
+    """Cutoffs as from ``fit_cutoffs`` for every stratum, fitted on all strata together.
+
+    The limit on false rejections holds for the good texts of all strata
+    taken together. A stratum does not get a cutoff that its own good texts
+    speak against, but the next one that they allow. Word length differs by
+    language and script, so only strata with good texts get a cutoff for it.
+    """
+    share = false_rejection / len(CUTOFFS)
+    tests = count_rejections(measured, labels, stratum)
+    pooled = count_rejections(measured.withColumn(stratum, F.lit("")), labels, stratum).withColumn("tests", F.count("*").over(Window.partitionBy()))
+    safe = pooled.where(binomial_tail(F.col("rejected"), F.col("n"), share) <= error / F.col("tests")).select("rule", "cutoff")
+    strata = measured.select(F.coalesce(F.col(stratum), F.lit("")).alias("stratum")).distinct()
+    allowed = (
+        strata.crossJoin(F.broadcast(safe)).join(F.broadcast(tests), ["stratum", "rule", "cutoff"], "left").fillna(0, ["n", "rejected"])
+        # the chance of so many rejections, or more, if the rule kept to its share
+        .where(binomial_tail(F.col("n") - F.col("rejected"), F.col("n"), 1 - share) > error)
+        .where((F.col("n") > 0) | (F.col("rule") != "mean_word_length"))
+    )
+    return allowed.groupBy("stratum").agg(*[F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cutoff") for rule in CUTOFFS])
+
+
+def fill_cutoffs(cutoffs: DataFrame, others: DataFrame) -> DataFrame:
+    """``cutoffs``, with those of ``others`` where a stratum or a single cutoff is missing."""
+    names = [f"{rule}_cutoff" for rule in CUTOFFS]
+    return cutoffs.alias("own").join(others.alias("other"), "stratum", "full").select(
+        "stratum", *[F.coalesce(F.col(f"own.{c}"), F.col(f"other.{c}")).alias(c) for c in names])
+
+
+def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang", limits: dict[str, float] | None = None) -> DataFrame:
+    """``measured`` plus ``passes``: no measure exceeds the cutoff of the row's stratum, or without one its limit in ``limits``."""
     key = F.coalesce(measured[stratum], F.lit(""))
-    fails = [F.coalesce(F.col(rule) > F.col(f"{rule}_cutoff"), F.lit(False)) for rule in CUTOFFS]
+    limit = lambda rule: F.coalesce(f"{rule}_cutoff", F.lit(limits[rule])) if limits and rule in limits else F.col(f"{rule}_cutoff")
+    fails = [F.coalesce(F.col(rule) > limit(rule), F.lit(False)) for rule in CUTOFFS]
     failed = fails[0]
     for one in fails[1:]:
         failed = failed | one
-    # a language has a row only if hundreds of good texts in it are labelled
+    # one row for each language at most
     return measured.join(F.broadcast(cutoffs), key == cutoffs["stratum"], "left").select(*[measured[c] for c in measured.columns], (~failed).alias("passes"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from geopush.llm import byte_bpe, chat, language_model, licenses, neighbours, packing, quality, similarity_join, substrings, toxicity
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -113,6 +114,20 @@ def test_quality_measures_and_binomial_bound(spark, docs, texts):
     assert tail == pytest.approx(sum(comb(400, k) * 0.02**k * 0.98 ** (400 - k) for k in range(4)), rel=1e-6)
 
 
+def test_quality_stage_covers_languages_with_few_labels(spark, tmp_path):
+    # made-up texts: clean ones, one full of symbols and one that repeats itself
+    clean = "these few words say one thing only"
+    rows = [(i, "en" if i < 2000 else "de", clean) for i in range(2020)]
+    rows += [(3000, "de", "a # b $ c % d & e"), (3001, "de", "one two three " * 9), (3002, "fi", clean), (3003, "fi", "epäjärjestelmällisyys"), (3004, None, "# $ %")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    for name, labelled in (("none", 0), ("some", 2020)):
+        labels = spark.createDataFrame([(i, 1) for i in range(labelled)], "doc_id bigint, quality int")
+        labels.write.parquet(str(tmp_path / name / "labels.parquet"))
+    dropped = lambda name: {r[0] for r in rows} - {r["doc_id"] for r in corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path / name)).collect()}
+    assert dropped("none") == {3001}
+    assert dropped("some") == {3000, 3001, 3004}
+
+
 def test_neutral_mentions_of_a_group_do_not_count_as_toxic(spark):
     # made-up labelled sentences in which toxic ones mention one group more often
     rows = [(f"you are a {w} said {g}", 1) for w in ("moron", "idiot") for g in ("muslims", "muslims", "muslims", "christians")] * 5
