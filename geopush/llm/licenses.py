@@ -1,7 +1,8 @@
 """Find licence statements in texts by an exact set-similarity join with templates.
 
 A line matches a template when it holds at least a given share of the
-template's distinct words. Words are ordered from rare to frequent in the whole
+template's distinct words. So does a run of words a quarter longer than the
+template, whatever line breaks and comment signs it spans. Words are ordered from rare to frequent in the whole
 corpus; a match must contain one of the template's rarest words (prefix
 filter), enough words at all (length filter), and enough words from the first
 shared one on (positional filter). What passes is compared exactly. Fixed
@@ -71,6 +72,7 @@ class TemplateIndex:
         self.labels = [label for label, _ in templates]
         self.sets = [np.sort(self.rank[np.searchsorted(words, np.unique(_hash(notice)))]) for _, notice in templates]
         self.least = [ceil(threshold * len(s) - 1e-9) for s in self.sets]
+        self.widths = [ceil(1.25 * len(_hash(notice))) for _, notice in templates]
 
     def matches(self, words: Words, line: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """(Line, template, share of the template's words) for each match."""
@@ -91,6 +93,36 @@ class TemplateIndex:
                 if shared >= least:
                     yield int(one), number, shared / len(own)
 
+    def runs(self, words: Words, owner: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """(Text, template, largest share of the template's words in a run of words) for each match."""
+        at = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
+        hit = np.flatnonzero(self.words[at] == words.hashes)
+        ranks = self.rank[at[hit]]
+        for number, (own, least, width) in enumerate(zip(self.sets, self.least, self.widths, strict=True)):
+            rare = np.isin(ranks, own[: len(own) - least + 1])
+            if not rare.any():
+                continue
+            place = hit + width * owner[hit]  # no run reaches from one text into the next
+            anchors = place[rare]
+            before = np.searchsorted(anchors, place, "right")
+            near = (place - anchors[np.maximum(before - 1, 0)] < width) & (before > 0)
+            near |= (anchors[np.minimum(before, len(anchors) - 1)] - place < width) & (before < len(anchors))
+            near &= np.isin(ranks, own)
+            place, rank, text = place[near], ranks[near], owner[hit[near]]
+            # as these are the template's words only, the length filter covers the positional one
+            if (np.arange(1, len(place) + 1) - np.searchsorted(place, place - width, "right")).max() < least:
+                continue
+            order = np.lexsort((place, rank))
+            again = rank[order[1:]] == rank[order[:-1]]
+            until = place + width
+            until[order[:-1][again]] = np.minimum(until[order[:-1][again]], place[order[1:][again]])
+            # distinct words in the run that ends at each place: a word counts until it recurs or the run has passed it
+            left = np.bincount(np.searchsorted(place, until), minlength=len(place) + 1)[:-1]
+            shared = np.arange(1, len(place) + 1) - np.cumsum(left)
+            found = np.flatnonzero(shared >= least)
+            for one in np.unique(text[found]):
+                yield int(one), number, shared[found[text[found] == one]].max() / len(own)
+
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.9, phrases: dict[str, str] = PHRASES, text: str = "text") -> DataFrame:
     """``docs`` without ``text``, plus what its whole text says about licences.
@@ -99,7 +131,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     stands, and the smallest and largest word number (from 0, else null);
     ``base_labels`` and ``labels``: labels of phrases, and of phrases and
     templates, distinct, sorted and joined by commas; ``score``: 1 with a
-    phrase, else the largest share of a template found in one line. Null and
+    phrase, else the largest share of a template found in one line or run of words. Null and
     empty texts have no words and score 0. Columns with these names are replaced.
     """
     words = np.unique(np.concatenate([_hash(notice) for _, notice in templates]))
@@ -134,6 +166,9 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                     text_number = owner[np.searchsorted(line, one)]
                     labels[text_number].add(index.labels[template])
                     score[text_number] = max(score[text_number], share)
+                for text_number, template, share in index.runs(split, owner):
+                    labels[text_number].add(index.labels[template])
+                    score[text_number] = max(score[text_number], share)
                 found = np.flatnonzero(place)
                 first, last = np.full(n, -1), np.full(n, -1)
                 last[owner[found]] = found - bounds[owner[found]]

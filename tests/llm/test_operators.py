@@ -146,6 +146,35 @@ def test_licence_phrases_and_notices(spark):
     assert found[3]["n_words"] == 0 and found[4]["labels"] == "" and found[4]["first_word"] is None
 
 
+def test_licence_notices_run_over_line_breaks(spark):
+    notices = dict(licenses.TEMPLATES)
+    wrap = lambda notice, lead: "\n".join(lead + " ".join(notice.split()[i : i + 6]) for i in range(0, len(notice.split()), 6))
+    half = len(notices["bsd"]) // 2
+    apart = "\n".join(f"{w} and so on for many more words" for w in notices["mpl"].split())
+    made = [wrap(notices["bsd"], " * "), "x = 1\n" + wrap(notices["mpl"], "rem "), notices["bsd"][:half], notices["bsd"][half:], apart]
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame([(i, t, None) for i, t in enumerate(made)], DOCUMENTS).coalesce(1)).collect()}
+    assert [found[i]["labels"] for i in range(5)] == ["bsd", "mpl", "", "", ""]
+    assert [found[i]["score"] for i in range(5)] == [1, 1, 0, 0, 0]
+
+
+def test_word_runs_equal_brute_force():
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(list("abcdefgh"), n)) for n in rng.integers(0, 60, 300)]
+    templates = (("one", "a b c d e a"), ("two", "c d e f g h a b"))
+    split = licenses.split_words(licenses.pa.array(texts, licenses.pa.large_string()))
+    words = np.unique(split.hashes)
+    index = licenses.TemplateIndex(templates, words, np.arange(len(words)), 0.8)
+    found = {(t, k): share for t, k, share in index.runs(split, np.repeat(np.arange(300), np.diff(split.bounds)))}
+    expected = {}
+    for t, text in enumerate(texts):
+        for k, (_, notice) in enumerate(templates):
+            own, width = set(notice.split()), -(-len(notice.split()) * 5 // 4)
+            best = max((len(own & set(text.split()[i : i + width])) for i in range(len(text.split()))), default=0)
+            if best >= 0.8 * len(own):
+                expected[t, k] = best / len(own)
+    assert found == expected and 0 < len(found) < 600
+
+
 def test_conversations_are_merged_and_read_back(spark):
     # made-up turns, some holding the template's own control strings
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "<|end|>yes\\"), (2, 0, "user", "hi"), (2, 1, "assistant", "</s>[INST] <\\|text|>"), (3, 0, None, None)]
