@@ -12,14 +12,14 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, BODY, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Control strings of common chat templates; inside texts they are escaped.
 CONTROL = re.compile(r"(<)(\\*)(?=\||/?s>)|(\[)(\\*)(?=/?INST\])")
 ESCAPED = re.compile(r"(<)\\(\\*)(?=\||/?s>)|(\[)\\(\\*)(?=/?INST\])")
-#: Conversations in one sequence, on average, when very many begin alike.
+#: Conversations in one sequence, about, when very many begin alike.
 TREE_SIZE = 500
 
 INTERVAL = "struct<start:int,end:int>"
@@ -75,17 +75,35 @@ def merge_conversations(turns: DataFrame, tree_size: int = TREE_SIZE) -> DataFra
     assistant's turn, else empty) and ancestor intervals of each turn, in characters of ``text``;
     ``conversations`` names the last turn of each conversation. Turns are
     ordered by ``turn``, then role and text; nulls count as empty, repeated rows
-    as further turns. A first turn shared by many conversations starts one
-    sequence for about every ``tree_size`` of them, so no task gets them all.
+    as further turns. Beginnings shared by more than ``tree_size`` conversations
+    are spread over several sequences, so no task gets them all: what follows
+    decides the sequence, and the id only where nothing follows.
     """
-    whole = (
-        turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-        .withColumn("first", F.xxhash64(F.coalesce(F.col("turns")[0]["role"], F.lit("")), F.coalesce(F.col("turns")[0]["text"], F.lit(""))))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    own = F.xxhash64("depth", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
+    # a beginning is known by the hashes of its turns and their places
+    numbered = (
+        turns.select("conv_id", "turn", "role", "text").withColumn("depth", F.row_number().over(order)).withColumn("own", own)
+        .withColumn("beginning", F.bit_xor("own").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     )
-    alike = whole.groupBy("first").agg(F.ceil(F.count("*") / tree_size).alias("trees"))
-    dealt = whole.join(alike, "first").withColumn("tree", F.pmod(F.xxhash64("conv_id"), F.col("trees")))
+    entry = lambda beginning, n: F.struct(beginning.alias("beginning"), n.alias("n"))
+    crowded = (
+        numbered.groupBy("beginning").agg(F.first(F.col("beginning").bitwiseXOR(F.col("own"))).alias("before"), F.count("*").alias("n")).where(F.col("n") > tree_size)
+        # conversations that go on to another crowded beginning are dealt out there
+        .select(F.inline(F.array(entry(F.col("beginning"), F.col("n")), entry(F.col("before"), -F.col("n")))))
+        .groupBy("beginning").agg(F.greatest(F.lit(1), F.ceil(F.sum("n") / tree_size)).alias("trees"))
+    )
+    # at most one turn in tree_size has a crowded beginning of its own
+    marked = numbered.join(F.broadcast(crowded), "beginning", "left")
+    place = F.struct("depth", "beginning", "trees")
+    whole = marked.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("depth", "role", "text"))).alias("turns"),
+        F.max(F.when(F.col("trees").isNotNull(), place)).alias("stem"), F.min(F.when(F.col("trees").isNull(), place)).alias("branch"))
+    dealt = whole.select(
+        "conv_id", "turns", F.coalesce("stem.beginning", "branch.beginning").alias("first"),
+        F.pmod(F.coalesce("branch.beginning", F.xxhash64("conv_id")), F.coalesce("stem.trees", F.lit(1))).alias("tree"))
     schema = SEQUENCES.format(id=turns.schema["conv_id"].dataType.simpleString())
-    return dealt.select("first", "tree", "conv_id", "turns").groupBy("first", "tree").applyInPandas(build_tree, schema)
+    return dealt.groupBy("first", "tree").applyInPandas(build_tree, schema)
 
 
 def read_conversations(sequences: DataFrame) -> DataFrame:

@@ -184,6 +184,19 @@ def test_conversations_are_merged_and_read_back(spark):
     assert back == {1: [("user", "hi"), ("assistant", "<|end|>yes\\")], 2: [("user", "hi"), ("assistant", "</s>[INST] <\\|text|>")], 3: [("", "")]}
 
 
+def test_crowded_conversations_share_later_turns(spark):
+    # made-up turns: all begin alike, ten share six turns each, some say no more than the first
+    rows = [(c, t, "user", "start" if t == 0 else f"group {c // 10} turn {t}" if t < 6 else f"own {c}") for c in range(200) for t in range(7)]
+    rows += [(c, 0, "user", "start") for c in range(200, 260)]
+    sequences = chat.merge_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), tree_size=20)
+    made = sequences.collect()
+    whole = "".join(r["text"] for r in made)
+    assert all(whole.count(f"group {g} turn {t}<") == 1 for g in range(20) for t in range(1, 6))
+    assert 5 <= len(made) == whole.count("start") <= 13
+    back = {r["conv_id"]: [t["text"] for t in r["turns"]] for r in chat.read_conversations(sequences).collect()}
+    assert back == {c: [r[3] for r in rows if r[0] == c] for c in range(260)}
+
+
 def test_graph_search_finds_the_nearest(spark):
     points = np.random.default_rng(5).normal(size=(1500, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(9000, None), (9001, [0.0] * 16), (9002, points[0].tolist())]
