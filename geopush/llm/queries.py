@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopush.llm import byte_bpe, language_model, licenses, neighbours, packing, quality, similarity_join, substrings, toxicity
+from geopush.llm import alignment, byte_bpe, divergence, language_model, licenses, neighbours, packing, quality, quality_model, similarity_join, substrings, toxicity
 from geopush.plans.workspace import scratch_dir
 from geopush.sources.tables import table_path
 
@@ -81,3 +81,24 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens packed into sequences of at most 1024."""
     return packing.pack_texts(table(spark, root, "documents").select("doc_id", "text"), vocabulary("byte_bpe_50k"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document correspond; ``folder`` holds their files, by default TOKENIZER_DIR."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    files = alignment.Tokenizers.read(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = alignment.align_texts(table(spark, root, "documents"), files, digest=True)
+    return aligned.withColumn("doc_id", F.col("doc_id").cast("long")).withColumnRenamed("groups", "groups_sha256")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document being good; labels of one fold in five are held out."""
+    docs, held_out = table(spark, root, "documents"), toxicity.fold(F.col("doc_id")) == 0
+    model = quality_model.fit_quality(quality_model.labelled_sample(docs, table(spark, root, "labels").where(~held_out)))
+    scored = quality_model.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """What sets the sources of each language apart, against one another and word by word."""
+    return divergence.source_divergence(table(spark, root, "documents"))
