@@ -51,12 +51,13 @@ _PUSH_VALUE_TYPE = (
 )
 
 
-def decode_push_records(records: DataFrame) -> DataFrame:
-    """Typed push rows of push-topic records; unusable records are dropped.
+def parse_push_records(records: DataFrame) -> DataFrame:
+    """Push-topic records with their typed push columns and ``readable``.
 
-    A record is kept when its key is a JSON object with a string ``client_id``
-    and its value a JSON object with a string ``adv_campaign_id``. Client ids
-    that earlier runs sent still wrapped in JSON quotes are unwrapped.
+    A record is readable when its key is a JSON object with a string
+    ``client_id`` and its value a JSON object with a string
+    ``adv_campaign_id``. Client ids that earlier runs sent still wrapped in
+    JSON quotes are unwrapped.
     """
     key = jsonio.parse_whole(F.col("key").cast("string"), _PUSH_KEY_TYPE)
     value = jsonio.parse_whole(F.col("value").cast("string"), _PUSH_VALUE_TYPE)
@@ -64,13 +65,18 @@ def decode_push_records(records: DataFrame) -> DataFrame:
     cid_ok = F.schema_of_variant(F.col("_k.client_id")) == "STRING"
     aid_ok = F.schema_of_variant(F.col("_v.adv_campaign_id")) == "STRING"
     raw_cid = F.try_variant_get(F.col("_k.client_id"), "$", "string")
-    out = staged.where(F.coalesce(cid_ok & aid_ok, F.lit(False))).select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_timestamp"),
+    return staged.select(
+        *records.columns,
+        F.coalesce(cid_ok & aid_ok, F.lit(False)).alias("readable"),
         jsonio.unquote_if_json_string(raw_cid).alias("client_id"),
         F.col("_v.client_distance").alias("client_distance"),
         F.try_variant_get(F.col("_v.adv_campaign_id"), "$", "string").alias("adv_campaign_id"),
         *[F.col("_v." + c).alias(c) for c in PUSH_VALUE_COLUMNS[2:]],
     )
-    return out
+
+
+def decode_push_records(records: DataFrame) -> DataFrame:
+    """Typed push rows of push-topic records; unreadable records are dropped."""
+    return parse_push_records(records).where("readable").select(
+        "partition", "offset", F.col("timestamp").alias("broker_timestamp"), *PUSH_COLUMNS
+    )

@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopush.functions.time import utc_day
+from geopush.operators import pings as ping_ops
 from geopush.operators import pushes as push_ops
 from geopush.plans import campaigns, common, flagship, pings, routes
 from geopush.plans.common import FLAGSHIP_AS_OF, FLAGSHIP_DAY, RADIUS_M
+from geopush.plans.workspace import scratch_dir
 from geopush.sources import tables, topics
+from geopush.sources.schemas import DEDUP_PING_COLUMNS
 
 
 def _publish(keyed: DataFrame, folder: str | None, servers: str | None, topic: str) -> None:
@@ -45,6 +49,33 @@ def publish_ping_history(
     _publish(pings.encode_pings(spark, root).select("key", "value"), folder, servers, topic)
 
 
+def publish_ping_history_by_day(spark: SparkSession, root: str, folder: str, topic: str = "pings", partitions: int = 5) -> int:
+    """Append deduplicated pings to a folder topic, one UTC day of device time after the other; returns the number of days.
+
+    A client's pings are in one partition, in the order of their times, and
+    each partition's offsets continue without gaps. The pings are encoded once,
+    into a new folder with a part for each day.
+    """
+    staging = scratch_dir(spark, "ping-days")
+    records = pings.encode_pings(spark, root).withColumn("day", utc_day(F.col("client_device_timestamp")))
+    records.select("key", "value", "client_device_timestamp", "day").write.partitionBy("day").parquet(staging)
+    staged = spark.read.schema("key string, value string, client_device_timestamp timestamp, day date").parquet(staging)
+    days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
+    ends = None
+    for day in days:
+        ends = topics.append_in_order(staged.where(F.col("day") == F.lit(day)), "client_device_timestamp", folder, topic, partitions, ends)
+    return len(days)
+
+
+def replay_ping_history(spark: SparkSession, root: str) -> DataFrame:
+    """The ping history as a fresh topic of five partitions returns it, with each record's place."""
+    folder = scratch_dir(spark, "ping-history")
+    topics.create_folder(spark, folder)
+    publish_ping_history_by_day(spark, root, folder)
+    decoded = ping_ops.decode_pings(topics.read_folder(spark, folder))
+    return decoded.select(*DEDUP_PING_COLUMNS, "partition", "offset")
+
+
 def publish_route_pings(
     spark: SparkSession, root: str, folder: str | None = None, servers: str | None = None, topic: str = "pings"
 ) -> dict[str, int]:

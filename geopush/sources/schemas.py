@@ -28,6 +28,16 @@ TOPIC_RECORD = StructType(
     ]
 )
 
+# Push records of runs that name the ping behind each push.
+TRACED_PUSH = StructType(
+    TOPIC_RECORD.fields
+    + [
+        StructField("ping_topic", StringType()),
+        StructField("ping_partition", IntegerType()),
+        StructField("ping_offset", LongType()),
+    ]
+)
+
 # The nine campaign attributes, in the order of the snapshot files.
 CAMPAIGN_FIELDS = [
     StructField("id", StringType()),

@@ -45,6 +45,11 @@ def push_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "push_log", schemas.TOPIC_RECORD)
 
 
+def traced_pushes(spark: SparkSession, root: str) -> DataFrame:
+    """Push records of later runs, each with the address of the ping that triggered it."""
+    return read_table(spark, root, "traced_pushes", schemas.TRACED_PUSH)
+
+
 def campaign_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Every campaign snapshot write, with its day and write time."""
     return read_table(spark, root, "campaign_snapshots", schemas.CAMPAIGN_SNAPSHOT_LOG)

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = ["ping_envelopes", "campaign_snapshots", "routes", "route_archive", "push_log"]
+PROJECT_TABLES = ["ping_envelopes", "campaign_snapshots", "routes", "route_archive", "push_log", "traced_pushes"]
 
 
 @pytest.fixture(scope="session")
