@@ -29,6 +29,10 @@ BUCKETS = 48
 STEPS = 4
 
 
+#: Text in a block. A worker holds a few arrays with 8 bytes for each of its words and word pairs.
+BLOCK_BYTES = 2 << 20
+
+
 class Block(NamedTuple):
     """Tokens of a block's texts: distinct keys of words and pairs, and for each token where they are."""
 
@@ -51,7 +55,8 @@ def read_block(table: pa.Table, ranges: KeyRanges) -> Block:
     words, word = np.unique(ranges.shorten(tokens), return_inverse=True)
     pairs, which = np.unique(ranges.shorten(pair(before, tokens)), return_inverse=True)
     end = np.searchsorted(words, ranges.shorten(np.array([END])))
-    return Block(bounds, words, word, np.concatenate([end, word[:-1]]), pairs, which)
+    word, which = word.astype(np.int32), which.astype(np.int32)
+    return Block(bounds, words, word, np.concatenate([end.astype(np.int32), word[:-1]]), pairs, which)
 
 
 def _pack_counts(*counts: np.ndarray) -> bytes:
@@ -160,7 +165,7 @@ def score_texts(docs: DataFrame, train: Column, tune: Column, doc_id: str = "doc
     """
     spark = docs.sparkSession
     truth = lambda c: F.coalesce(c, F.lit(False))
-    blocks, bits = in_blocks(docs, F.col(f"`{text}`"), F.col(f"`{doc_id}`").alias("id"), truth(train).alias("train"), (truth(train) & truth(tune)).alias("tune"))
+    blocks, bits = in_blocks(docs, F.col(f"`{text}`"), F.col(f"`{doc_id}`").alias("id"), truth(train).alias("train"), (truth(train) & truth(tune)).alias("tune"), block_bytes=BLOCK_BYTES)
     blocks = blocks.withColumn("block", F.col("block") * 2 + F.col("tune").cast("int"))
     ranges = KeyRanges(bits, 6)
     folder = scratch_dir(spark, "counts")
