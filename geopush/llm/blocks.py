@@ -60,6 +60,8 @@ class KeyRanges:
 
     def deal(self, keys: np.ndarray) -> Iterator[tuple[int, slice, bytes]]:
         """(Range, slice, packed keys) for sorted keys; ranges without keys are left out."""
+        if not len(keys):
+            return
         owner = (keys >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
         found, first = np.unique(owner, return_index=True)
         for bucket, at, to in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(keys)], strict=True):

@@ -120,9 +120,13 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", f
     return passed.groupBy("stratum").agg(*[F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cutoff") for rule in CUTOFFS])
 
 
-def fit_pooled_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
+def fit_pooled_cutoffs(
+    measured: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejection: float = 0.02, error: float = 0.05, strata: DataFrame | None = None
+) -> DataFrame:
     """Cutoffs as from ``fit_cutoffs`` for every stratum, fitted on all strata together.
 
+    ``strata`` names the strata in its column ``stratum``, where ``measured`` does not hold them all.
+
     The limit on false rejections holds for the good texts of all strata
     taken together. A stratum does not get a cutoff that its own good texts
     speak against, but the next one that they allow. Word length differs by
@@ -132,7 +136,7 @@ def fit_pooled_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "l
     tests = count_rejections(measured, labels, stratum)
     pooled = count_rejections(measured.withColumn(stratum, F.lit("")), labels, stratum).withColumn("tests", F.count("*").over(Window.partitionBy()))
     safe = pooled.where(binomial_tail(F.col("rejected"), F.col("n"), share) <= error / F.col("tests")).select("rule", "cutoff")
-    strata = measured.select(F.coalesce(F.col(stratum), F.lit("")).alias("stratum")).distinct()
+    strata = (measured if strata is None else strata).select(F.coalesce(F.col(stratum), F.lit("")).alias("stratum")).distinct()
     allowed = (
         strata.crossJoin(F.broadcast(safe)).join(F.broadcast(tests), ["stratum", "rule", "cutoff"], "left").fillna(0, ["n", "rejected"])
         # the chance of so many rejections, or more, if the rule kept to its share

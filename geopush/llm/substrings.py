@@ -33,7 +33,7 @@ def window_lengths(window: int) -> list[int]:
 def known(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Which keys occur in a sorted table."""
     if not len(table):
-        return np.zeros(len(keys), bool)
+        return np.zeros(keys.shape, bool)
     return table[np.minimum(np.searchsorted(table, keys), len(table) - 1)] == keys
 
 

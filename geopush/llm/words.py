@@ -21,8 +21,10 @@ WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Everything in ASCII but digits and letters.
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
-_BASE = 0x9E3779B97F4A7C15
 _U64 = np.uint64
+#: Word hashes are polynomials modulo this prime, one for each base.
+PRIME = (1 << 31) - 1
+BASES = (0x5BD1E995 % PRIME, 0x27D4EB2F % PRIME)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,21 +34,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=_U64) * _U64(_BASE))
-_powers = (np.ones(1, _U64), np.ones(1, _U64))
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=_U64)) % _U64(PRIME - 1) + _U64(1)
+_powers: dict[int, np.ndarray] = {}
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd base modulo 2**64, and of its inverse."""
-    global _powers
-    if len(_powers[0]) < n:
-        made = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            steps = np.full(n, base, _U64)
-            steps[0] = 1
-            made.append(np.multiply.accumulate(steps))
-        _powers = (made[0], made[1])
-    return _powers[0][:n], _powers[1][:n]
+def fold_prime(x: np.ndarray) -> np.ndarray:
+    """Values below 2**62 as equal ones modulo the prime, at most one above it."""
+    x = (x & _U64(PRIME)) + (x >> _U64(31))
+    return (x & _U64(PRIME)) + (x >> _U64(31))
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """At least ``n`` powers of ``base`` modulo the prime, from 1 on."""
+    found = _powers.get(base, np.ones(1, _U64))
+    while len(found) < n:  # twice as many at a time
+        found = np.concatenate([found, fold_prime(found * _U64(pow(base, len(found), PRIME)))])
+    _powers[base] = found
+    return found
 
 
 def chunks(texts: pa.ChunkedArray | pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -74,15 +78,23 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of each byte span; ``fold_case`` treats A-Z as a-z."""
+    """A 64-bit hash of each byte span; ``fold_case`` treats A-Z as a-z.
+
+    A span's bytes are the coefficients of two polynomials over a prime field,
+    so no pattern of letters makes different spans alike at every length.
+    """
     values = _BYTE_VALUES
     if fold_case:
         values = values.copy()
         values[65:91] = _BYTE_VALUES[97:123]
-    up, down = powers(len(data) + 1)
+    values, parts = values[data], []
     sums = np.zeros(len(data) + 1, _U64)
-    np.cumsum(values[data] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    for base in BASES:
+        np.cumsum(fold_prime(values * powers(base, len(data))[: len(data)]), out=sums[1:])
+        # all spans count from their own start: divide by the power there
+        back = powers(pow(base, -1, PRIME), len(data) + 1)[starts]
+        parts.append((sums[ends] - sums[starts]) % _U64(PRIME) * back % _U64(PRIME))
+    return mix(parts[0] << _U64(31) | parts[1])
 
 
 class Words(NamedTuple):

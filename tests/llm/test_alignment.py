@@ -89,5 +89,7 @@ def test_texts_that_cannot_be_read_back_have_no_tokens(paths):
 
 
 def test_no_texts(spark, paths):
-    docs = spark.createDataFrame([], "doc_id long, text string")
+    blank = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
+    assert [tuple(r)[1:] for r in alignment.align_texts(blank, alignment.Tokenizers.read(*paths)).collect()] == [(0, 0, 0, 0, 0, 0, "")] * 2
+    docs = blank.limit(0)
     assert alignment.align_texts(docs, alignment.Tokenizers.read(*paths)).collect() == []

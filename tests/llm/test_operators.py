@@ -62,6 +62,20 @@ def test_similar_texts_form_groups_and_empty_ones_do_not(docs):
     assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6, 8: 6, 9: 9}
 
 
+def test_language_model_counts_equal_brute_force(spark, docs, texts):
+    from math import log10
+
+    tokens = {i: [w.lower() for w in (t or "").split()] + [None] for i, t in texts.items()}
+    counts = collections.Counter(w for i, own in tokens.items() if i % 4 for w in own)
+    total, smooth = sum(counts.values()), lambda w: log10((counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1)))
+    scored = language_model.score_texts(docs, train=spark_column("doc_id % 4 != 0"), tune=spark_column("doc_id % 4 = 1")).collect()
+    assert len(scored) == len(texts)
+    for r in scored:
+        own = tokens[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(counts[w] > 0 for w in own), total)
+        assert r["base_score"] == pytest.approx(sum(map(smooth, own)), rel=1e-9)
+
+
 def test_language_model_probabilities(spark):
     rows = [(i, t, None) for i, t in enumerate(["a b a b", "a b", "a b b", "c", None] * 4)]
     scored = {r["doc_id"]: r for r in language_model.score_texts(spark.createDataFrame(rows, DOCUMENTS), train=spark_column("doc_id < 15"), tune=spark_column("doc_id % 3 = 0")).collect()}
