@@ -30,7 +30,7 @@ STEPS = 4
 
 
 #: Text in a block. A worker holds a few arrays with 8 bytes for each of its words and word pairs.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 
 
 class Block(NamedTuple):
@@ -69,32 +69,39 @@ def _unpack_counts(packed: bytes, parts: int) -> np.ndarray:
 
 
 def _count(table: pa.Table, ranges: KeyRanges) -> pa.Table:
-    """A block's word and pair counts: in all training texts, and in those not held out."""
+    """A block's word and pair counts in its training texts."""
     block = read_block(table, ranges)
-    lengths, rows = np.diff(block.bounds), []
-    train = np.repeat(table["train"].to_numpy().astype(float), lengths)
-    kept = train * ~np.repeat(table["tune"].to_numpy().astype(bool), lengths)
+    train, rows = np.repeat(table["train"].to_numpy().astype(float), np.diff(block.bounds)), []
     for kind, keys, which in ((WORD, block.words, block.word), (PAIR, block.pairs, block.pair)):
-        counts = [np.bincount(which, weights, minlength=len(keys)) for weights in (train, kept)]
-        rows += [(bucket, table["block"][0].as_py(), kind, packed, _pack_counts(*(c[part] for c in counts))) for bucket, part, packed in ranges.deal(keys)]
+        counts = np.bincount(which, train, minlength=len(keys))
+        rows += [(bucket, table["block"][0].as_py(), kind, packed, _pack_counts(counts[part])) for bucket, part, packed in ranges.deal(keys)]
     return packets(rows)
 
 
+def held_out(block: int) -> bool:
+    """Whether a block is one of those that hold all texts set aside for tuning."""
+    return block % 2 == 1
+
+
 def _add(table: pa.Table, ranges: KeyRanges) -> pa.Table:
-    """Corpus counts for each block's keys of one range, and the range's totals for block -1."""
+    """Corpus counts for each block's keys of one range, and the range's totals for block -1.
+
+    Blocks set aside also get the counts without themselves and their like.
+    """
     bucket, rows = table["bucket"][0].as_py(), []
     kinds = table["kind"].to_numpy()
     for kind in (WORD, PAIR):
         own = table.filter(pa.array(kinds == kind))
         if not own.num_rows:
             continue
-        keys = [unpack(k, ranges.width) for k in own["keys"].to_pylist()]
-        counts = np.concatenate([_unpack_counts(t, 2) for t in own["tally"].to_pylist()], axis=1)
+        blocks, keys = own["block"].to_pylist(), [unpack(k, ranges.width) for k in own["keys"].to_pylist()]
+        counts = np.concatenate([_unpack_counts(t, 1)[0] for t in own["tally"].to_pylist()])
+        kept = counts * np.repeat([not held_out(b) for b in blocks], [len(k) for k in keys])
         found, which = np.unique(np.concatenate(keys), return_inverse=True)
-        total = [np.bincount(which, c, minlength=len(found)) for c in counts]
+        total = [np.bincount(which, c, minlength=len(found)) for c in (counts, kept)]
         at = 0
-        for block, k in zip(own["block"].to_pylist(), keys, strict=True):
-            rows.append((bucket, block, kind, None, _pack_counts(*(t[which[at : at + len(k)]] for t in total))))
+        for block, k in zip(blocks, keys, strict=True):
+            rows.append((bucket, block, kind, None, _pack_counts(*(t[which[at : at + len(k)]] for t in total[: 1 + held_out(block)]))))
             at += len(k)
         if kind == WORD:
             rows.append((bucket, -1, TOTALS, None, _pack_counts(*(np.array([t.sum(), (t > 0).sum()]) for t in total))))
@@ -103,7 +110,7 @@ def _add(table: pa.Table, ranges: KeyRanges) -> pa.Table:
 
 def _corpus_counts(replies: pa.Table, kind: int) -> np.ndarray:
     own = replies.filter(pa.array(replies["kind"].to_numpy() == kind)).sort_by("bucket")
-    return np.concatenate([_unpack_counts(t, 2) for t in own["tally"].to_pylist()], axis=1)
+    return np.concatenate([_unpack_counts(t, 1 + held_out(own["block"][0].as_py())) for t in own["tally"].to_pylist()], axis=1)
 
 
 def _estimates(block: Block, replies: pa.Table, part: int, tokens: int, types: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -166,6 +173,7 @@ def score_texts(docs: DataFrame, train: Column, tune: Column, doc_id: str = "doc
     spark = docs.sparkSession
     truth = lambda c: F.coalesce(c, F.lit(False))
     blocks, bits = in_blocks(docs, F.col(f"`{text}`"), F.col(f"`{doc_id}`").alias("id"), truth(train).alias("train"), (truth(train) & truth(tune)).alias("tune"), block_bytes=BLOCK_BYTES)
+    # held-out texts fill blocks of their own
     blocks = blocks.withColumn("block", F.col("block") * 2 + F.col("tune").cast("int"))
     ranges = KeyRanges(bits, 6)
     folder = scratch_dir(spark, "counts")
@@ -174,7 +182,6 @@ def score_texts(docs: DataFrame, train: Column, tune: Column, doc_id: str = "doc
     totals = [_unpack_counts(r["tally"], 2) for r in replies.where("block = -1").select("tally").collect()]  # a row for each key range
     (tokens, types), (kept_tokens, kept_types) = np.sum(totals, axis=0).tolist() if totals else ((0, 0), (0, 0))
     replies = replies.where("block >= 0")
-    # held-out texts fill blocks of their own
     cells = with_replies(blocks.where("tune"), replies.where("block % 2 = 1"), lambda t, got: _gather(t, got, ranges, kept_tokens, kept_types), "cell bigint, count bigint")
     gathered = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()  # bounded by the grid of cells
     weights = mixture_weights(gathered["cell"].to_numpy(), gathered["count"].to_numpy())
