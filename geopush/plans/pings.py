@@ -12,6 +12,7 @@ from geopush.operators import pings as ping_ops
 from geopush.operators.graph import connected_components
 from geopush.operators.sequences import consecutive_pairs, exact_median, hour_bucket, running_max_by_bucket
 from geopush.plans import common
+from geopush.plans.workspace import scratch_dir
 from geopush.sources import tables
 from geopush.sources.schemas import DECODED_PING_COLUMNS
 
@@ -50,6 +51,45 @@ def late_ping_report(spark: SparkSession, root: str, delay_seconds: int = 60) ->
     return late.select("partition", "offset", "client_id", "client_device_timestamp", "broker_timestamp", "lag_seconds")
 
 
+#: Size of the lateness sketches: ranks are off by less than one part in a thousand.
+SKETCH_K = 4096
+
+
+def lateness_sketches(pings: DataFrame) -> DataFrame:
+    """``received_day, n_pings, lateness``: a small mergeable summary of each day's lateness in whole seconds.
+
+    Lateness is how far a ping's device second lies behind the greatest one
+    that arrived before it: the shortest watermark delay that keeps the ping.
+    """
+    behind = F.col("prior_max") - F.unix_seconds("client_device_timestamp")
+    late = ping_ops.prior_max_device_second(pings).select(
+        utc_day(F.col("broker_timestamp")).alias("received_day"), F.greatest(behind, F.lit(0)).cast("long").alias("seconds")
+    )
+    return late.groupBy("received_day").agg(F.count("*").alias("n_pings"), F.kll_sketch_agg_bigint("seconds", SKETCH_K).alias("lateness"))
+
+
+def delays_from_sketches(days: DataFrame) -> DataFrame:
+    """Delays that keep 90, 95 and 99 % of the pings of each day, and of all of them in a row with a null day.
+
+    Reads the summaries alone, so a new day joins the overall row without the
+    pings of earlier ones.
+    """
+    overall = days.agg(F.sum("n_pings").alias("n_pings"), F.kll_merge_agg_bigint("lateness", SKETCH_K).alias("lateness")).where("n_pings > 0").select(
+        F.lit(None).cast("date").alias("received_day"), "n_pings", "lateness"
+    )
+    delay = lambda share: F.kll_sketch_get_quantile_bigint("lateness", F.lit(share))
+    return days.unionByName(overall).select(
+        "received_day", "n_pings", delay(0.9).alias("delay_90"), delay(0.95).alias("delay_95"), delay(0.99).alias("delay_99")
+    )
+
+
+def watermark_delay_choice(spark: SparkSession, root: str) -> DataFrame:
+    """How long a watermark delay must be to keep 90, 95 or 99 % of pings, per day of arrival and overall (null day)."""
+    folder = scratch_dir(spark, "lateness")
+    lateness_sketches(common.valid_pings(spark, root)).write.parquet(folder)
+    return delays_from_sketches(spark.read.parquet(folder))
+
+
 def encode_ping_records(pings: DataFrame) -> DataFrame:
     """Pings as ping-topic records: key is the JSON string of the client id, value ``{timestamp, lat, lon}``."""
     value = jsonio.json_object(

@@ -69,9 +69,9 @@ def pushes_in_topic(spark: SparkSession, folder: str) -> DataFrame:
     return push_ops.decode_push_records(topics.read_folder(spark, folder)).select(*PUSH_COLUMNS)
 
 
-def _push_run(spark, work, campaigns, as_of, radius_m, expire_pairs=False) -> Callable[[], None]:
+def _push_run(spark, work, campaigns, as_of, radius_m, expire_pairs=False, sent=None) -> Callable[[], None]:
     """A function that runs the flagship over what its ping topic holds by then."""
-    pushes = sq.geo_push_stream(_ping_stream(spark, work), campaigns, as_of, radius_m, expire_pairs=expire_pairs)
+    pushes = sq.geo_push_stream(_ping_stream(spark, work), campaigns, as_of, radius_m, expire_pairs=expire_pairs, sent=sent)
     return lambda: _finish(
         sq.start_push_query(pushes, f"{work}/checkpoints", sink="files", path=f"{work}/push_topic", available_now=True)
     )
@@ -87,6 +87,30 @@ def geo_pushes_stream(
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def geo_pushes_from_log(
+    spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
+) -> DataFrame:
+    """The flagship on a new checkpoint that takes over the pairs of earlier runs from the push log; its own pushes.
+
+    Nobody is notified again of a campaign that the log names, although the
+    earlier checkpoint is gone. The log is read once, at the first start.
+    """
+    campaigns = common.flagship_campaigns(spark, root, day, as_of)
+    sent = push_ops.decode_push_records(tables.push_log(spark, root))
+    work = scratch_dir(spark, "geo-pushes-from-log")
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        _replay(spark, root, work, _push_run(spark, work, campaigns, as_of, radius_m, sent=sent))
+    finally:
+        spark.conf.set(STATE_STORE, store)
+    return pushes_in_topic(spark, f"{work}/push_topic")
+
+
 def geo_pushes_resume(
     spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from geopush import DEFAULT_TRIGGER, DEFAULT_WATERMARK
 from geopush.functions.time import utc_day
@@ -20,7 +20,7 @@ from geopush.operators import pings as ping_ops
 from geopush.operators import pushes as push_ops
 from geopush.operators.proximity import radius_join
 from geopush.sources import topics
-from geopush.sources.schemas import CAMPAIGN_COLUMNS, DECODED_PING_COLUMNS, DEDUP_PING_COLUMNS, PUSH_COLUMNS
+from geopush.sources.schemas import CAMPAIGN_COLUMNS, DECODED_PING_COLUMNS, DEDUP_PING_COLUMNS, PUSH, PUSH_COLUMNS
 
 
 def checkpoint_location(root: str, app: str, query_name: str) -> str:
@@ -57,6 +57,24 @@ def stream_matches(unique_pings: DataFrame, campaigns: DataFrame, radius_m: floa
     return radius_join(unique_pings, match_side(campaigns).checkpoint(), radius_m)
 
 
+class FirstPushes(StatefulProcessor):
+    """Lets the first row of each key through, for the life of the checkpoint; keys of the initial state have had theirs."""
+
+    def init(self, handle) -> None:
+        self._sent = handle.getValueState("sent", "sent boolean")
+
+    def handleInputRows(self, key, rows, timerValues):
+        if not self._sent.exists():
+            self._sent.update((True,))
+            yield next(iter(rows))
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self._sent.update((True,))
+
+    def close(self) -> None:
+        pass
+
+
 def geo_push_stream(
     records: DataFrame,
     campaigns: DataFrame,
@@ -64,6 +82,7 @@ def geo_push_stream(
     radius_m: float = 2000,
     watermark: str | None = DEFAULT_WATERMARK,
     expire_pairs: bool = False,
+    sent: DataFrame | None = None,
 ) -> DataFrame:
     """The flagship stream: one push per (client, campaign), the first seen.
 
@@ -72,11 +91,20 @@ def geo_push_stream(
     per-pair state expires with the watermark, so a pair may be pushed again
     after the horizon; otherwise a pair is pushed once for the life of the
     checkpoint.
+
+    ``sent`` holds pairs ``client_id, adv_campaign_id`` that a new checkpoint
+    takes over as pushed already. A restart has them in its checkpoint and
+    reads ``sent`` no more, but needs it given, if only without rows. This form
+    needs the RocksDB state store.
     """
     matches = stream_matches(stream_unique_pings(records, watermark), campaigns, radius_m)
     matches = matches.withColumn("trigger_timestamp", F.lit(float(as_of)))
     if expire_pairs:
         firsts = matches.dropDuplicatesWithinWatermark(["client_id", "adv_campaign_id"])
+    elif sent is not None:
+        pairs = matches.select(*PUSH_COLUMNS).groupBy("client_id", "adv_campaign_id")
+        known = sent.select("client_id", "adv_campaign_id").distinct().groupBy("client_id", "adv_campaign_id")
+        firsts = pairs.transformWithState(FirstPushes(), PUSH, "append", "None", known)
     else:
         firsts = push_ops.stream_notify_once(matches)
     return firsts.select(*PUSH_COLUMNS)
