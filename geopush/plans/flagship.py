@@ -83,7 +83,7 @@ def geo_pushes_full_precision(
     return pushes_from_matches(matches, keyed, order, F.lit(float(as_of)))
 
 
-def _event_time_matches(pings: DataFrame, radius_m: float, keyed: DataFrame) -> DataFrame:
+def event_time_matches(pings: DataFrame, radius_m: float, keyed: DataFrame) -> DataFrame:
     """Pings matched to campaigns of the snapshot of their own UTC day, active at the ping's second."""
     staged = pings.withColumns({"_pday": common.ping_day_key(), "_psec": common.ping_second_epoch()})
     circle_side = common.circles(keyed, extra=["snapshot_date", "start_time", "end_time"])
@@ -107,7 +107,7 @@ def geo_pushes_event_time(spark: SparkSession, root: str, radius_m: float = RADI
     ``trigger_timestamp`` is the winning ping's device second.
     """
     keyed = event_time_campaigns(spark, root)
-    matches = _event_time_matches(common.unique_pings(spark, root), radius_m, keyed)
+    matches = event_time_matches(common.unique_pings(spark, root), radius_m, keyed)
     return pushes_from_matches(
         matches,
         keyed,
@@ -139,14 +139,14 @@ def radius_matches(
 def radius_matches_event_time(spark: SparkSession, root: str, radius_m: float = RADIUS_M) -> DataFrame:
     """Every (deduplicated ping, distinct campaign row of its day active at its second) pair within the radius."""
     keyed = event_time_campaigns(spark, root, distinct=True)
-    matches = _event_time_matches(common.unique_pings(spark, root), radius_m, keyed)
+    matches = event_time_matches(common.unique_pings(spark, root), radius_m, keyed)
     return matches.select("client_id", "client_device_timestamp", "adv_campaign_id", "client_distance")
 
 
 def event_time_matches_with_provider(spark: SparkSession, root: str, radius_m: float = RADIUS_M) -> DataFrame:
     """The event-time matches with the matched campaign row's provider id."""
     keyed = event_time_campaigns(spark, root, distinct=True)
-    matches = _event_time_matches(common.unique_pings(spark, root), radius_m, keyed)
+    matches = event_time_matches(common.unique_pings(spark, root), radius_m, keyed)
     providers = keyed.select(F.col("id").alias("adv_campaign_id"), "snapshot_date", "row_key", "provider_id")
     small = sized_broadcast(providers, DETAILS_BROADCAST_MAX_ROWS)
     return matches.join(small if small is not None else providers, ["adv_campaign_id", "snapshot_date", "row_key"]).select(

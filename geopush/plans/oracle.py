@@ -4,7 +4,7 @@ Each statement is defined beside its query's code; this module only collects
 them. Tables are referenced by their names, as views.
 """
 
-from geopush.plans import campaigns, flagship, pings, pushlog, reach, routes, tracing
+from geopush.plans import campaigns, flagship, offers, pings, pushlog, reach, routes, tracing
 
 ORACLE_SQL: dict[str, str] = {
     "decode_pings": pings.DECODE_PINGS_SQL,
@@ -46,6 +46,7 @@ ORACLE_SQL: dict[str, str] = {
     "geo_pushes_full_precision": flagship.geo_pushes_full_precision_sql(),
     "campaign_snapshot_read": campaigns.campaign_snapshot_read_sql(),
     "active_campaigns": campaigns.active_campaigns_sql(),
+    "nearest_offers_daily": offers.NEAREST_OFFERS_DAILY_SQL,
     "push_latency": tracing.PUSH_LATENCY_SQL,
     "push_audit": tracing.PUSH_AUDIT_SQL,
     "push_follow_up": tracing.PUSH_FOLLOW_UP_SQL,
