@@ -120,8 +120,14 @@ def build_links(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, bat
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors as rows, each divided by the power of two that brings its largest component near one.
+
+    That changes no cosine, and squares of very large or small components stay within range.
+    """
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(column), -1)
+    rows = flat.reshape(len(column), -1)
+    _, exponents = np.frexp(np.abs(rows).max(axis=1, initial=0, keepdims=True))
+    return np.ldexp(rows, -exponents)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -186,7 +192,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = BEAM) -> Da
             for at in range(0, len(questions), 512):
                 part = questions[at : at + 512]
                 found, _ = beam_search(_unit(exact), links, _unit(part), beam)
-                for query_id, query, near in zip(wanted["query_id"][at : at + 512].to_pylist(), part, found[:, : 2 * k + 2], strict=True):
+                for query_id, query, near in zip(wanted["query_id"][at : at + 512].to_pylist(), part, found, strict=True):
                     near = near[near >= 0]
                     scores = (exact[near] * query).sum(axis=1) / (norms[near] * np.linalg.norm(query))
                     best = sorted((-s, i) for s, node in zip(scores.tolist(), near.tolist(), strict=True) for i in ids[node] if i != query_id)

@@ -227,6 +227,17 @@ def test_graph_search_finds_the_nearest(spark):
     assert hits >= 0.9 * 150
 
 
+def test_cosines_of_very_large_and_small_vectors(spark):
+    made = [[1.0, 0.0, 1.0], [1e-200, 0.0, 1e-200], [1e200, 1e200, 1e200], [5e-324, 0.0, 0.0], [1.7e308, 0.0, 1.7e308], [-3.0, 0.0, -3.0]]
+    vectors = neighbours.usable(spark.createDataFrame(list(enumerate(made)), "vec_id bigint, embedding array<double>"))
+    found = {(r["query_id"], r["vec_id"]): r["score"] for r in neighbours.search(neighbours.build_index(vectors, copies=6), vectors, k=5).collect()}
+    direction = {i: np.array(v) / max(map(abs, v)) for i, v in enumerate(made)}
+    assert len(found) == 30
+    for (a, b), score in found.items():
+        own, other = direction[a], direction[b]
+        assert score == pytest.approx(own @ other / np.linalg.norm(own) / np.linalg.norm(other), abs=1e-12)
+
+
 def test_empty_tables(spark, words):
     none = spark.createDataFrame([], DOCUMENTS)
     assert substrings.remove_repeated_passages(none).count() == 0
