@@ -31,7 +31,8 @@ def parse_polyline(polyline: Column) -> Column:
     return F.when(~F.exists(vertices, lambda v: v.isNull()), vertices)
 
 
-def _vertex_number(v: Column, i: int) -> Column:
+def vertex_number(v: Column, i: int) -> Column:
+    """Element ``i`` of a vertex as a double; null when missing or not a number."""
     e = F.get(v, i)
     return F.when(jsonio.is_number(e), jsonio.number_value(e))
 
@@ -44,7 +45,7 @@ def explode_vertices(routes: DataFrame) -> DataFrame:
     parsed = routes.withColumn("_v", parse_polyline(F.col("polyline")))
     exploded = parsed.select("*", F.posexplode("_v").alias("pos", "_vertex"))
     return exploded.withColumns(
-        {"lat": _vertex_number(F.col("_vertex"), 0), "lon": _vertex_number(F.col("_vertex"), 1)}
+        {"lat": vertex_number(F.col("_vertex"), 0), "lon": vertex_number(F.col("_vertex"), 1)}
     ).drop("_v", "_vertex")
 
 
