@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from geopush.functions.time import MAX_EPOCH_S
+from geopush.functions.time import MAX_EPOCH_S, ts_epoch
 from geopush.operators import pushes as push_ops
 from geopush.plans import common
 from geopush.plans.common import FLAGSHIP_AS_OF, FLAGSHIP_DAY, RADIUS_M
 from geopush.plans.workspace import scratch_dir
 from geopush.sources import tables, topics
 from geopush.sources.schemas import PUSH_COLUMNS
+from geopush.streaming import live
 from geopush.streaming import queries as sq
 from geopush.streaming.late import SIDE_COLUMNS, start_dedup_with_side_output
 
@@ -46,7 +47,7 @@ def _ping_stream(spark: SparkSession, work: str) -> DataFrame:
     return topics.read_folder_stream(spark, f"{work}/ping_topic", max_files_per_trigger=None)
 
 
-def _replay(spark: SparkSession, root: str, work: str, run: Callable[[], None], before=None, from_=None) -> None:
+def _replay(spark: SparkSession, root: str, work: str, run: Callable[[], None], before=None, from_=None, ahead=None) -> None:
     """Publish the ping table day by day; ``run`` processes each day.
 
     Runs in between end without the empty micro-batch that only moves state on: the next day's does that.
@@ -59,7 +60,7 @@ def _replay(spark: SparkSession, root: str, work: str, run: Callable[[], None],
     before_replay = spark.conf.get(EMPTY_BATCHES)
     spark.conf.set(EMPTY_BATCHES, "false")
     try:
-        topics.replay_in_time_order(env, f"{work}/ping_topic", run)
+        topics.replay_in_time_order(env, f"{work}/ping_topic", run, before_slice=ahead)
     finally:
         spark.conf.set(EMPTY_BATCHES, before_replay)
 
@@ -111,6 +112,35 @@ def geo_pushes_from_log(
     return pushes_in_topic(spark, f"{work}/push_topic")
 
 
+def geo_pushes_live_campaigns(spark: SparkSession, root: str, radius_m: float = RADIUS_M) -> DataFrame:
+    """The push query while campaigns come and go; each ping meets the campaigns in force when it was received.
+
+    Campaign writes are replayed as a stream beside the pings: before each
+    day's pings, the writes made up to the end of that day.
+    """
+    work = scratch_dir(spark, "geo-pushes-live")
+    log, writes, matches = tables.campaign_snapshots(spark, root), f"{work}/campaign_topic", f"{work}/match_topic"
+    log.limit(0).write.parquet(writes)
+    topics.create_folder(spark, matches)
+    snapshots = spark.readStream.schema(log.schema).parquet(writes)
+    pings = _ping_stream(spark, work)
+    pushes = live.first_matches(topics.read_folder_stream(spark, matches, max_files_per_trigger=None))
+    published = 0
+
+    def publish_writes(until: int) -> None:
+        nonlocal published
+        made = ts_epoch("written_at")
+        log.where((made >= published) & (made < until)).write.mode("append").parquet(writes)
+        published = until
+
+    def run() -> None:
+        _finish(live.start_live_matches(pings, snapshots, matches, f"{work}/in_force", f"{work}/checkpoints/matches", radius_m))
+        _finish(sq.start_push_query(pushes, f"{work}/checkpoints", sink="files", path=f"{work}/push_topic", available_now=True))
+
+    _replay(spark, root, work, run, ahead=publish_writes)
+    return pushes_in_topic(spark, f"{work}/push_topic")
+
+
 def geo_pushes_resume(
     spark: SparkSession, root: str, day: str = FLAGSHIP_DAY, as_of: float = FLAGSHIP_AS_OF, radius_m: float = RADIUS_M
 ) -> DataFrame:
