@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import sys
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -131,11 +131,11 @@ class Vocabulary:
         self._fill(np.fromiter(pairs, np.int64), np.fromiter(pairs.values(), np.int64))
 
     @classmethod
-    def read(cls, path: str) -> Vocabulary:
-        """From a rank file: a line for each token, base64 text and rank."""
+    def read(cls, path: str, more: Sequence[bytes] = ()) -> Vocabulary:
+        """From a rank file: a line for each token, base64 text and rank. Pieces in ``more`` get the next ids."""
         with open(path, "rb") as lines:
             ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
-        return cls([ranks[i] for i in range(len(ranks))])
+        return cls([*(ranks[i] for i in range(len(ranks))), *more])
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)

@@ -20,6 +20,15 @@ def words():
     return byte_bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+@pytest.fixture(scope="module")
+def marked():
+    return chat.chat_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def sequence_text(sequence, vocabulary):
+    return vocabulary.decode(np.array(sequence["ids"]), np.array([0, len(sequence["ids"])]))[0].tobytes().decode()
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(3)
@@ -189,28 +198,55 @@ def test_word_runs_equal_brute_force():
     assert found == expected and 0 < len(found) < 600
 
 
-def test_conversations_are_merged_and_read_back(spark):
+def test_conversations_are_merged_and_read_back(spark, marked):
     # made-up turns, some holding the template's own control strings
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "<|end|>yes\\"), (2, 0, "user", "hi"), (2, 1, "assistant", "</s>[INST] <\\|text|>"), (3, 0, None, None)]
-    sequences = chat.merge_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
-    assert sum(r["text"].count("hi") for r in sequences.collect()) == 1
-    back = {r["conv_id"]: [(t["role"], t["text"]) for t in r["turns"]] for r in chat.read_conversations(sequences).collect()}
+    sequences = chat.merge_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), marked)
+    assert sum(sequence_text(r, marked).count("hi") for r in sequences.collect()) == 1
+    back = {r["conv_id"]: [(t["role"], t["text"]) for t in r["turns"]] for r in chat.read_conversations(sequences, marked).collect()}
     assert back == {1: [("user", "hi"), ("assistant", "<|end|>yes\\")], 2: [("user", "hi"), ("assistant", "</s>[INST] <\\|text|>")], 3: [("", "")]}
 
 
-def test_crowded_conversations_share_later_turns(spark):
+def test_crowded_conversations_share_later_turns(spark, marked):
     # made-up turns: all begin alike, ten share six turns each, some say no more than the first
     rows = [(c, t, "user", "start" if t == 0 else f"group {c // 10} turn {t}" if t < 6 else f"own {c}") for c in range(200) for t in range(7)]
     rows += [(c, 0, "user", "start") for c in range(200, 260)]
-    sequences = chat.merge_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), tree_size=20)
+    sequences = chat.merge_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), marked, tree_size=20)
     made = sequences.collect()
-    whole = "".join(r["text"] for r in made)
+    whole = "".join(sequence_text(r, marked) for r in made)
     assert all(whole.count(f"group {g} turn {t}<") == 1 for g in range(20) for t in range(1, 6))
     assert 5 <= len(made) == whole.count("start") <= 13
-    back = {r["conv_id"]: [t["text"] for t in r["turns"]] for r in chat.read_conversations(sequences).collect()}
+    back = {r["conv_id"]: [t["text"] for t in r["turns"]] for r in chat.read_conversations(sequences, marked).collect()}
     assert back == {c: [r[3] for r in rows if r[0] == c] for c in range(260)}
 
 
+@pytest.mark.parametrize("max_tokens", [60, 16_384])
+def test_tokens_attend_to_their_own_conversation(spark, marked, max_tokens):
+    # made-up turns: each conversation must be what its last turn and the intervals before it hold, in order
+    rng = random.Random(4)
+    rows = [(c, t, ("user", "assistant")[t % 2], f"turn {rng.randint(0, 2)} é" if t else "") for c in range(40) for t in range(rng.randint(1, 6))]
+    rows += [(90, t, "assistant", "word " * 50) for t in range(2)] + [(91, 0, "", None), (92, 0, None, "")]
+    own = collections.defaultdict(list)
+    for c, _, role, text in rows:
+        own[c].append(f"<|turn|>{role or ''}<|text|>{text or ''}<|end|>")
+    made = chat.merge_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), marked, max_tokens=max_tokens).collect()
+    found = {}
+    for r in made:
+        assert len(r["ids"]) <= max_tokens or len(r["conversations"]) == 1
+        for c in r["conversations"]:
+            last = r["turns"][c["last_turn"]]
+            at = [i for a in [*last["ancestors"], last] for i in range(a["start"], a["end"])]
+            assert [r["positions"][i] for i in at] == list(range(len(at)))
+            found[c["conv_id"]] = marked.decode(np.array([r["ids"][i] for i in at]), np.array([0, len(at)]))[0].tobytes().decode()
+    assert found == {c: "".join(turns) for c, turns in own.items()}
+    assert sum(len(r["conversations"]) for r in made) == len(own)
+
+
+def test_no_conversations_give_no_sequences(spark, marked):
+    none = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    assert chat.read_conversations(chat.merge_conversations(none, marked), marked).count() == 0
+
+
 def test_graph_search_finds_the_nearest(spark):
     points = np.random.default_rng(5).normal(size=(1500, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(9000, None), (9001, [0.0] * 16), (9002, points[0].tolist())]
