@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopush.llm.byte_bpe import Vocabulary, gather
+from geopush.llm.words import chunks
 
 TURN, BODY, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Control strings of common chat templates; inside texts they are escaped.
@@ -58,7 +59,9 @@ def _lists(counts: list[int], values: pa.Array) -> pa.ListArray:
 
 def format_turns(turns: list[tuple[str, str]], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of turns (role, text) end to end, where each turn starts, plus the end, and where its text starts."""
-    parts, bounds = vocabulary.encode(pa.array([escape(part) for turn in turns for part in turn], pa.large_string()))
+    escaped = pa.array([escape(part) for turn in turns for part in turn], pa.large_string())
+    found, counts = zip(*(vocabulary.encode(texts) for _, texts in chunks(escaped)), strict=True)
+    parts, bounds = np.concatenate(found), np.concatenate([[0], np.cumsum(np.concatenate([np.diff(ends) for ends in counts]))])
     place = 3 * np.arange(len(turns) + 1)  # three marks in each turn
     starts, bodies = bounds[::2] + place, bounds[1::2] + place[:-1] + 2
     ids = np.zeros(len(parts) + place[-1], np.int32)
@@ -69,16 +72,16 @@ def format_turns(turns: list[tuple[str, str]], vocabulary: Vocabulary) -> tuple[
 
 
 def build_sequences(conversations: pa.Table, vocabulary: Vocabulary, max_tokens: int) -> pa.Table:
-    """Sequences from conversations (``conv_id``, ``turns``: role and text in order) that begin alike."""
+    """Sequences from conversations (``conv_id``, ``tree``, ``turns``: role and text in order); each holds such as begin alike, of one tree."""
     listed = conversations.column("turns").combine_chunks()
     spoken = zip(*(listed.flatten().field(part).fill_null("").to_pylist() for part in ("role", "text")), strict=True)
     known: dict[tuple, int] = {}
     turns, before, paths = [], [], []
-    for n in listed.value_lengths().to_pylist():
+    for n, tree in zip(listed.value_lengths().to_pylist(), conversations.column("tree").to_pylist(), strict=True):
         path, node = [], -1
         for _ in range(n):
             turn = next(spoken)
-            parent, node = node, known.setdefault((node, turn), len(turns))
+            parent, node = node, known.setdefault((node, turn) if path else (tree, turn, "first"), len(turns))
             if node == len(turns):
                 turns.append(turn)
                 before.append(parent)
@@ -95,7 +98,7 @@ def build_sequences(conversations: pa.Table, vocabulary: Vocabulary, max_tokens:
     for c in sorted(range(len(paths)), key=paths.__getitem__):
         new = [node for node in paths[c] if node not in placed]
         more = int(lengths[new].sum())
-        if not sequences or size + more > max_tokens:
+        if paths[c][0] not in placed or size + more > max_tokens:
             new, placed, size = paths[c], {}, 0
             more = int(lengths[new].sum())
             sequences.append((placed, []))
@@ -139,6 +142,20 @@ def build_sequences(conversations: pa.Table, vocabulary: Vocabulary, max_tokens:
     })
 
 
+def whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``first`` and ``tree`` in tables of about a batch that never part rows with equal ones."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = list(zip(batch.column("first").to_pylist(), batch.column("tree").to_pylist(), strict=True))
+        cut = next((i + 1 for i in range(len(keys) - 2, -1, -1) if keys[i] != keys[-1]), 0)
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def merge_conversations(turns: DataFrame, vocabulary: Vocabulary, tree_size: int = TREE_SIZE, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Sequences ``ids, positions, turns, conversations`` from rows ``conv_id, turn, role, text``.
 
@@ -177,7 +194,12 @@ def merge_conversations(turns: DataFrame, vocabulary: Vocabulary, tree_size: int
         F.pmod(F.coalesce("branch.beginning", F.xxhash64("conv_id")), F.coalesce("stem.trees", F.lit(1))).alias("tree"))
     schema = SEQUENCES.format(id=turns.schema["conv_id"].dataType.simpleString())
     shared = turns.sparkSession.sparkContext.broadcast(vocabulary)
-    return dealt.groupBy("first", "tree").applyInArrow(lambda group: build_sequences(group, shared.value, max_tokens), schema)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_trees(batch for batch in batches if batch.num_rows):
+            yield from build_sequences(table, shared.value, max_tokens).to_batches()
+
+    return dealt.repartition("first", "tree").sortWithinPartitions("first", "tree").mapInArrow(build, schema)
 
 
 def read_conversations(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -190,20 +212,24 @@ def read_conversations(sequences: DataFrame, vocabulary: Vocabulary) -> DataFram
     kind = sequences.schema["conversations"].dataType.elementType["conv_id"].dataType.simpleString()
     shared = sequences.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def read_one(row: pa.RecordBatch) -> pa.RecordBatch:
-        ids = row.column("ids").flatten().to_numpy().astype(np.int64)
-        turns, conversations = row.column("turns").flatten(), row.column("conversations").flatten()
-        start, end = (turns.field(name).to_numpy() for name in ("start", "end"))
+    def read_some(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = rows.column("ids").flatten().to_numpy().astype(np.int64)
+        turns, conversations = rows.column("turns").flatten(), rows.column("conversations").flatten()
+        # where each sequence starts among the tokens and turns of all
+        tokens, n_turns, n_conversations = (rows.column(name).value_lengths().to_numpy().astype(np.int64) for name in ("ids", "turns", "conversations"))
+        base, first = np.repeat(np.cumsum(tokens) - tokens, n_turns), np.cumsum(n_turns) - n_turns
+        start, end = (turns.field(name).to_numpy() + base for name in ("start", "end"))
         loss = turns.field("loss")
         marks = np.flatnonzero(ids == len(shared.value.bounds) - 3)
-        cuts = np.column_stack([start, start + 1, marks, marks + 1, end - 1, end, loss.field("start").to_numpy(), loss.field("end").to_numpy()])
+        cuts = np.column_stack([start, start + 1, marks, marks + 1, end - 1, end, loss.field("start").to_numpy() + base, loss.field("end").to_numpy() + base])
         data, at = shared.value.decode(ids, cuts)
         data, texts = data.tobytes(), []
         for a, role, role_end, body, body_end, b, masked, masked_end in at.tolist():
             part = lambda i, j: unescape(data[i:j].decode())
             texts.append((part(role, role_end), part(body, body_end), part(masked, masked_end), len(data[a:b].decode())))
-        parents, paths = turns.field("parent").to_pylist(), []
-        for node in conversations.field("last_turn").to_pylist():
+        parent = turns.field("parent").to_numpy()
+        parents, paths = np.where(parent < 0, -1, parent + np.repeat(first, n_turns)).tolist(), []
+        for node in (conversations.field("last_turn").to_numpy() + np.repeat(first, n_conversations)).tolist():
             path = []
             while node >= 0:
                 path.append(node)
@@ -216,8 +242,8 @@ def read_conversations(sequences: DataFrame, vocabulary: Vocabulary) -> DataFram
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                yield read_one(batch.slice(i, 1))
+            for i in range(0, batch.num_rows, 64):
+                yield read_some(batch.slice(i, 64))
 
     return sequences.mapInArrow(read, f"conv_id {kind}, turns array<struct<role:string,text:string,loss:string>>, formatted_chars bigint")
 
