@@ -22,15 +22,6 @@ from geopush.plans.common import FLAGSHIP_AS_OF, FLAGSHIP_DAY, RADIUS_M
 from geopush.sources import tables
 from geopush.sources.schemas import CAMPAIGN_COLUMNS, PUSH_COLUMNS
 
-# Tie-break of notify-once: earliest ping second, then nearest, then the raw ping.
-PUSH_ORDER = [
-    "client_device_timestamp",
-    "client_distance",
-    "client_device_epoch",
-    "client_point_lat",
-    "client_point_lon",
-    "row_key",
-]
 # Campaign detail rows broadcast to attach attributes to the winning matches.
 DETAILS_BROADCAST_MAX_ROWS = 500_000
 
@@ -45,10 +36,19 @@ def _attach_details(winners: DataFrame, keyed: DataFrame, keys: list[str]) -> Da
     return winners.join(small if small is not None else details, keys)
 
 
-def pushes_from_matches(matches: DataFrame, keyed: DataFrame, order: list[str], trigger, detail_keys=None) -> DataFrame:
-    """Notify-once over matches, then the push columns with ``trigger_timestamp``."""
-    winners = push_ops.notify_once(matches, order)
+def pushes_from_matches(matches: DataFrame, keyed: DataFrame, trigger, time: str = "client_device_timestamp", detail_keys=None) -> DataFrame:
+    """Notify-once over matches, then the push columns with ``trigger_timestamp``.
+
+    The winner is the earliest match by ``time``, then the nearest, then that of the least
+    campaign attributes. A client has one ping at each ``time``, so the first ping that meets a campaign
+    row settles its distance. Numbers alone are compared for that, which Spark does in a hash table,
+    without sorting the matches.
+    """
     detail_keys = detail_keys or ["adv_campaign_id", "row_key"]
+    firsts = matches.groupBy("client_id", *detail_keys).agg(
+        F.min(time).alias("_first"), F.min_by("client_distance", time).alias("client_distance")
+    ).withColumnRenamed("_first", time)
+    winners = push_ops.notify_once(firsts, [time, "client_distance", "row_key"])
     rows = _attach_details(winners, keyed, detail_keys)
     return rows.withColumn("trigger_timestamp", trigger).select(*PUSH_COLUMNS)
 
@@ -61,7 +61,7 @@ def geo_pushes(pings: DataFrame, campaigns: DataFrame, as_of: float, radius_m: f
     """
     keyed = camp.with_row_key(campaigns)
     matches = radius_join(pings, common.circles(keyed), radius_m)
-    return pushes_from_matches(matches, keyed, PUSH_ORDER, F.lit(float(as_of)))
+    return pushes_from_matches(matches, keyed, F.lit(float(as_of)))
 
 
 def geo_pushes_batch(
@@ -79,14 +79,13 @@ def geo_pushes_full_precision(
     keyed = camp.with_row_key(common.flagship_campaigns(spark, root, day, as_of))
     pings = ping_ops.dedup_pings_full_precision(common.valid_pings(spark, root))
     matches = radius_join(pings, common.circles(keyed), radius_m)
-    order = ["client_device_epoch", "client_distance", "client_point_lat", "client_point_lon", "row_key"]
-    return pushes_from_matches(matches, keyed, order, F.lit(float(as_of)))
+    return pushes_from_matches(matches, keyed, F.lit(float(as_of)), time="client_device_epoch")
 
 
-def event_time_matches(pings: DataFrame, radius_m: float, keyed: DataFrame) -> DataFrame:
-    """Pings matched to campaigns of the snapshot of their own UTC day, active at the ping's second."""
+def event_time_matches(pings: DataFrame, radius_m: float, keyed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Pings matched to campaigns of the snapshot of their own UTC day, active at the ping's second; ``extra`` names further campaign columns."""
     staged = pings.withColumns({"_pday": common.ping_day_key(), "_psec": common.ping_second_epoch()})
-    circle_side = common.circles(keyed, extra=["snapshot_date", "start_time", "end_time"])
+    circle_side = common.circles(keyed, extra=["snapshot_date", "start_time", "end_time", *extra])
 
     def active(left, right):
         return (right["start_time"] <= left["_psec"]) & (left["_psec"] <= right["end_time"])
@@ -111,7 +110,6 @@ def geo_pushes_event_time(spark: SparkSession, root: str, radius_m: float = RADI
     return pushes_from_matches(
         matches,
         keyed,
-        PUSH_ORDER,
         F.unix_seconds("client_device_timestamp").cast("double"),
         detail_keys=["adv_campaign_id", "snapshot_date", "row_key"],
     )

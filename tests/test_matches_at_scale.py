@@ -1,6 +1,7 @@
 """Matches are many times the pings, so they are reduced where they arise: not sorted, copied or sent on one by one."""
 
 from geopush.operators.proximity import radius_join
+from geopush.plans import flagship
 
 
 def _plan(frame) -> str:
@@ -17,3 +18,8 @@ def test_large_campaign_sides_are_not_copied(spark):
     joined = radius_join(pings, circles, broadcast_max_rows=0)
     assert "_salt" not in _plan(joined)
     assert [tuple(r)[:1] for r in joined.select("cid", "client_distance").collect()] == [("a",)]
+
+
+def test_first_matches_are_found_without_sorting_the_matches(spark, sf001):
+    found = _aggregates(flagship.geo_pushes_batch(spark, sf001), "min_by")
+    assert found and all("HashAggregate" in line for line in found)
