@@ -1,7 +1,7 @@
 """Matches are many times the pings, so they are reduced where they arise: not sorted, copied or sent on one by one."""
 
 from geopush.operators.proximity import radius_join
-from geopush.plans import flagship
+from geopush.plans import flagship, tracing
 
 
 def _plan(frame) -> str:
@@ -23,3 +23,8 @@ def test_large_campaign_sides_are_not_copied(spark):
 def test_first_matches_are_found_without_sorting_the_matches(spark, sf001):
     found = _aggregates(flagship.geo_pushes_batch(spark, sf001), "min_by")
     assert found and all("HashAggregate" in line for line in found)
+
+
+def test_pings_after_a_push_are_summed_up_without_sorting(spark, sf001):
+    found = _aggregates(tracing.push_follow_up(spark, sf001), "count(at")
+    assert found and all("HashAggregate" in line for line in found)
