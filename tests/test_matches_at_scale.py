@@ -1,7 +1,9 @@
 """Matches are many times the pings, so they are reduced where they arise: not sorted, copied or sent on one by one."""
 
 from geopush.operators.proximity import radius_join
-from geopush.plans import flagship, tracing
+from geopush.plans import flagship, reach, tracing
+from geopush.sources.schemas import CAMPAIGN_SNAPSHOT_LOG, PUSH, TOPIC_RECORD
+from geopush.streaming.queries import geo_push_stream
 
 
 def _plan(frame) -> str:
@@ -28,3 +30,19 @@ def test_first_matches_are_found_without_sorting_the_matches(spark, sf001):
 def test_pings_after_a_push_are_summed_up_without_sorting(spark, sf001):
     found = _aggregates(tracing.push_follow_up(spark, sf001), "count(at")
     assert found and all("HashAggregate" in line for line in found)
+
+
+def test_reach_sends_on_one_row_for_each_client(spark, sf001):
+    """Device times are a key only for pings that can meet two rows of one campaign."""
+    for report in (reach.campaign_reach_daily, reach.client_campaign_exposure):
+        assert _aggregates(report(spark, sf001), "_at")
+
+
+def test_one_row_of_each_pair_is_looked_up_among_those_sent(spark, tmp_path):
+    spark.createDataFrame([], TOPIC_RECORD).write.parquet(f"{tmp_path}/topic")
+    records = spark.readStream.schema(TOPIC_RECORD).parquet(f"{tmp_path}/topic")
+    campaigns = spark.createDataFrame([], CAMPAIGN_SNAPSHOT_LOG)
+    pushes = geo_push_stream(records, campaigns, 0.0, sent=spark.createDataFrame([], PUSH))
+    plan = pushes._jdf.queryExecution().analyzed().toString()
+    deduplicated = sum("Deduplicate" in line for line in plan.splitlines())
+    assert deduplicated == 3, "the pings, the pairs they meet and the pairs sent before"
