@@ -33,12 +33,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     Repeated rows are judged alike; null and empty texts pass.
     """
     folder, labels = scratch_dir(spark, "measures"), table(spark, root, "labels")
-    labelled = docs.select("doc_id", "lang", "text").join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
-    quality.measure_texts(labelled).write.parquet(folder)
-    measured = spark.read.parquet(folder)
-    cutoffs = quality.fill_cutoffs(quality.fit_cutoffs(measured, labels), quality.fit_pooled_cutoffs(measured, labels, strata=docs.select("lang")))
-    rows = _wrapped(docs, "lang", "text").withColumn("whole_text", F.col("text"))
-    judged = quality.judge(quality.measure_texts(rows), cutoffs, limits={"repeat_share": 0.5}).where("passes")
+    # texts are measured once and stay where they are: only the measures meet the labels
+    quality.measure_texts(_wrapped(docs, "lang", "text").withColumn("whole_text", F.col("text"))).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    measured = rows.select(F.col("rest.doc_id").alias("doc_id"), "lang", *quality.CUTOFFS)
+    cutoffs = quality.fill_cutoffs(quality.fit_cutoffs(measured, labels), quality.fit_pooled_cutoffs(measured, labels))
+    judged = quality.judge(rows, cutoffs, limits={"repeat_share": 0.5}).where("passes")
     return _unwrapped(judged.select("lang", F.col("whole_text").alias("text"), "rest"), docs, "lang", "text")
 
 

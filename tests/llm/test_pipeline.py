@@ -37,6 +37,14 @@ def test_stages_keep_columns_and_lose_no_text(spark, tables):
     assert left == [(0, ""), (1, ""), (2, "one"), (3, texts[3]), (4, texts[4]), (7, texts[7])]
 
 
+def test_quality_measures_each_text_once(spark, tables, monkeypatch):
+    folder, texts = tables
+    measure, measured = corpus_pipeline.quality.measure_texts, []
+    monkeypatch.setattr(corpus_pipeline.quality, "measure_texts", lambda rows: measured.append(rows.count()) or measure(rows))
+    corpus_pipeline.drop_low_quality(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    assert measured == [len(texts) + 2]
+
+
 def test_the_whole_pipeline_packs_what_is_left(spark, tables):
     folder, _ = tables
     placed = corpus_pipeline.run(spark, folder).collect()
