@@ -16,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geopush import DEFAULT_TRIGGER, DEFAULT_WATERMARK
 from geopush.functions.time import day_from_key, day_start_epoch, ts_epoch
-from geopush.operators.campaigns import has_valid_location, prefixed
+from geopush.operators.campaigns import has_valid_location, with_row_key
 from geopush.operators.proximity import radius_join
 from geopush.operators.pushes import decode_push_records, stream_notify_once
+from geopush.plans import common
+from geopush.plans.flagship import pushes_from_matches
 from geopush.sources import topics
-from geopush.sources.schemas import CAMPAIGN_COLUMNS, CAMPAIGN_SNAPSHOT_LOG, PUSH_COLUMNS
+from geopush.sources.schemas import CAMPAIGN_SNAPSHOT_LOG, PUSH_COLUMNS
 from geopush.streaming.queries import push_records, stream_unique_pings
 
 WRITE = ["snapshot_date", "written_at"]
@@ -41,18 +43,22 @@ def writes_in_force(writes: DataFrame) -> DataFrame:
 
 
 def matches_in_force(pings: DataFrame, campaigns: DataFrame, times: DataFrame, radius_m: float) -> DataFrame:
-    """Push rows of pings within the radius of a campaign that was in force and active when the broker received them."""
+    """Push rows of pings within the radius of a campaign that was in force and active when the broker received them.
+
+    Each client and campaign gets one, that of the first such ping, however long the client stays there.
+    """
     usable = campaigns.where(has_valid_location() & ~F.isnan("end_time") & (F.col("start_time") <= F.col("end_time")))
-    timed = usable.join(F.broadcast(times), WRITE)
-    circles = prefixed(timed, [*CAMPAIGN_COLUMNS, "in_from", "in_until"])
+    keyed = with_row_key(usable.join(F.broadcast(times), WRITE))
 
     def in_time(ping: DataFrame, circle: DataFrame):
         at = ping["trigger_timestamp"]
-        in_force = (circle["adv_campaign_in_from"] <= at) & (circle["adv_campaign_in_until"].isNull() | (at < circle["adv_campaign_in_until"]))
-        return in_force & at.between(circle["adv_campaign_start_time"], circle["adv_campaign_end_time"])
+        in_force = (circle["in_from"] <= at) & (circle["in_until"].isNull() | (at < circle["in_until"]))
+        return in_force & at.between(circle["start_time"], circle["end_time"])
 
     received = pings.withColumn("trigger_timestamp", ts_epoch("broker_timestamp"))
-    return radius_join(received, circles, radius_m, extra_condition=in_time).select(*PUSH_COLUMNS)
+    circles = common.circles(keyed, extra=["start_time", "end_time", "in_from", "in_until"])
+    matches = radius_join(received, circles, radius_m, extra_condition=in_time)
+    return pushes_from_matches(matches, keyed, F.col("trigger_timestamp"), time="trigger_timestamp")
 
 
 def _state(spark: SparkSession, folder: str, batch_id: int) -> tuple[DataFrame, DataFrame]:

@@ -54,6 +54,16 @@ def test_campaigns_are_taken_up_and_leave(spark, tmp_path):
     assert {r["id"] for r in spark.read.parquet(str(last)).collect()} == {"next", "lost"}
 
 
+def test_a_client_who_stays_gives_one_match(spark):
+    """The client is made up; the campaign stands in two writes, of which one is in force at a time."""
+    pings = spark.createDataFrame(
+        [("stays", 55.75 + minute / 10_000, 37.62, DAY + dt.timedelta(minutes=minute)) for minute in range(2, 30)],
+        "client_id string, client_point_lat double, client_point_lon double, broker_timestamp timestamp")
+    campaigns = spark.createDataFrame([_campaign("here", "20240101", 1), _campaign("here", "20240101", 9)], schemas.CAMPAIGN_SNAPSHOT_LOG)
+    found = live.matches_in_force(pings, campaigns, live.writes_in_force(campaigns), 2000).collect()
+    assert [(r["client_id"], r["adv_campaign_id"], r["trigger_timestamp"], r["client_distance"]) for r in found] == [("stays", "here", DAY.timestamp() + 120, 22)]
+
+
 def test_replay_finds_required_pairs_and_no_others(spark, sf001):
     """Against a batch search that looks up each ping's write by itself."""
     log = tables.campaign_snapshots(spark, sf001)
