@@ -134,7 +134,8 @@ def geo_pushes_event_time(spark: SparkSession, root: str, radius_m: float = RADI
     ``trigger_timestamp`` is the winning ping's device second.
     """
     keyed = event_time_campaigns(spark, root)
-    matches = event_time_matches(common.unique_pings(spark, root), radius_m, keyed)
+    pings = ping_ops.dedup_pings(common.pings_by_client(spark, root), "day")
+    matches = event_time_matches(pings, radius_m, keyed)
     return pushes_from_matches(
         matches,
         keyed,
