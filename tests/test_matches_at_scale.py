@@ -1,5 +1,7 @@
 """Matches are many times the pings, so they are reduced where they arise: not sorted, copied or sent on one by one."""
 
+import re
+
 from geopush.operators.proximity import radius_join
 from geopush.plans import flagship, reach, tracing
 from geopush.sources.schemas import CAMPAIGN_SNAPSHOT_LOG, PUSH, TOPIC_RECORD
@@ -38,6 +40,23 @@ def test_reach_sends_on_one_row_for_each_client(spark, sf001):
         assert _aggregates(report(spark, sf001), "_at")
 
 
+def test_a_clients_pings_of_a_day_are_brought_together_before_they_are_matched(spark, sf001):
+    queries = flagship.geo_pushes_batch, flagship.geo_pushes_full_precision, flagship.geo_pushes_event_time, reach.campaign_reach_approx
+    for query in queries:
+        assert re.search(r"hashpartitioning\(client_id#\d+, day#\d+", _plan(query(spark, sf001))), query.__name__
+
+
+def test_matches_are_not_joined_to_their_advertisers(spark, sf001):
+    joins = [line for line in _plan(reach.client_campaign_counts(spark, sf001)).splitlines() if "Join" in line]
+    assert joins and not any("row_key" in line for line in joins)
+
+
+def test_distances_are_counted_before_they_are_ranked(spark, sf001):
+    ranked = reach.campaign_distance_quantiles(spark, sf001)
+    assert not _aggregates(ranked, "percentile")
+    assert any("HashAggregate(keys=[adv_campaign_id" in line and "client_distance" in line for line in _plan(ranked).splitlines())
+
+
 def test_one_row_of_each_pair_is_looked_up_among_those_sent(spark, tmp_path):
     spark.createDataFrame([], TOPIC_RECORD).write.parquet(f"{tmp_path}/topic")
     records = spark.readStream.schema(TOPIC_RECORD).parquet(f"{tmp_path}/topic")
