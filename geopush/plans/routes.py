@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from geopush.functions import jsonio
 from geopush.functions.geo import haversine_m
-from geopush.functions.time import day_key, ts_epoch, utc_day
-from geopush.operators.proximity import radius_join
+from geopush.functions.time import ts_epoch, utc_day
 from geopush.operators.sequences import consecutive_pairs
 from geopush.plans import common
 from geopush.plans.common import RADIUS_M
 from geopush.sources import tables
-from geopush.sources.schemas import CAMPAIGN_COLUMNS
 
 ROUTE_UNION_COLUMNS = ["route_id", "client_id", "polyline", "started_at", "step_seconds", "source"]
 
@@ -130,37 +128,18 @@ def skipped_route_counts(routes: DataFrame) -> DataFrame:
 
 def route_campaign_passes(spark: SparkSession, root: str, radius_m: float = RADIUS_M) -> DataFrame:
     """Active campaigns each route passes within the radius of, from the snapshot of its start day."""
-    routes = unique_routes(spark, root).where(F.col("started_at").isNotNull())
+    # a repeated route changes neither the least distance nor the first position
+    routes = tables.routes(spark, root).where(F.col("started_at").isNotNull())
     pts = explode_vertices(routes).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    pts = pts.select(
-        "route_id",
-        "pos",
-        "lat",
-        "lon",
-        ts_epoch(F.col("started_at")).alias("_start"),
-        day_key(utc_day(F.col("started_at"))).alias("_rday"),
-    )
-    campaigns = common.valid_current_campaigns(spark, root).dropDuplicates(CAMPAIGN_COLUMNS + ["snapshot_date"])
-    circles = campaigns.select(
-        F.col("id").alias("adv_campaign_id"),
-        F.col("point_lat").alias("c_lat"),
-        F.col("point_lon").alias("c_lon"),
-        "snapshot_date",
-        "start_time",
-        "end_time",
-    )
-
-    def active(left, right):
-        return (right["start_time"] <= left["_start"]) & (left["_start"] <= right["end_time"])
+    started = F.col("started_at")
+    pts = pts.select("route_id", "pos", "lat", "lon", F.unix_date(utc_day(started)).alias("_day"), ts_epoch(started).alias("_second"))
 
-    m = radius_join(
-        pts, circles, radius_m, point_lat="lat", point_lon="lon", circle_lat="c_lat", circle_lon="c_lon",
-        distance_col="d", extra_keys=[("_rday", "snapshot_date")], extra_condition=active,
-    )
-    return m.groupBy("route_id", "adv_campaign_id").agg(
-        F.min("d").alias("min_distance"), F.min("pos").cast("int").alias("first_pos")
-    )
+    def sum_up(matches: DataFrame, place: list[str]) -> DataFrame:
+        return matches.groupBy(*place, "route_id", "adv_campaign_id").agg(
+            F.min("distance").alias("min_distance"), F.min("pos").cast("int").alias("first_pos")
+        )
 
+    return common.sum_up_meetings(pts, common.listed_spans(spark, root, radius_m), "route_id", radius_m, sum_up)
 
 
 # DuckDB statement of current and archived routes aligned by column name.

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from geopush.operators.proximity import MEETING_COLS, meetings_in_place, radius_join
-from geopush.plans import common, reach
+from geopush.plans import common, reach, routes
 
 
 def test_meetings_equal_the_radius_join(spark):
@@ -26,7 +26,7 @@ def test_meetings_equal_the_radius_join(spark):
 
 
 def test_meetings_are_summed_up_without_sending_them_on(spark, sf001):
-    for report in (reach.client_campaign_exposure, reach.campaign_reach_daily):
+    for report in (reach.client_campaign_exposure, reach.campaign_reach_daily, routes.route_campaign_passes):
         plan = report(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
         assert any("Aggregate(keys=[_mx" in line for line in plan)
         sent = [line for line in plan if re.search(r"hashpartitioning\(_mx", line)]
